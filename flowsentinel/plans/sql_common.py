@@ -6,12 +6,16 @@ fragments absorb: ``dayofweek`` counts Sunday as 0, ``hour`` is BIGINT,
 sums of BIGINT are HUGEINT and ``-1.0`` is DECIMAL.
 """
 
-# flow_log with the timestamp text parsed strictly as yyyy-MM-dd HH:mm:ss.
-PARSED_FLOWS_CTE = """
+# The timestamp text parsed strictly as yyyy-MM-dd HH:mm:ss (NULL otherwise).
+PARSE_TIME_SQL = """CASE WHEN regexp_full_match(timestamp,
+    '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') END"""
+
+# flow_log with the timestamp text parsed.
+PARSED_FLOWS_CTE = f"""
 parsed AS (
   SELECT
-    CASE WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-         THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') END AS timestamp,
+    {PARSE_TIME_SQL} AS timestamp,
     src_ip, dst_ip, src_port, dst_port, protocol, bytes_sent, bytes_received,
     duration_ms, packets, flag, label
   FROM flow_log
