@@ -130,10 +130,13 @@ def split_flow_lines(data_lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_flow_lines(data_lines: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
+def parse_flow_lines(
+    data_lines: DataFrame, mode: str = "PERMISSIVE", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """The twelve schema columns (timestamp as text) of each data line.
 
-    ``data_lines`` carries a ``line`` column, as ``landed_lines`` returns.
+    ``data_lines`` carries a ``line`` column, as ``landed_lines`` returns;
+    the columns named in ``keep`` (such as file_id) follow the twelve.
     """
     mode = mode.upper()
     if mode not in PARSE_MODES:
@@ -145,4 +148,4 @@ def parse_flow_lines(data_lines: DataFrame, mode: str = "PERMISSIVE") -> DataFra
     elif mode == "FAILFAST":
         failure = F.raise_error(F.concat(F.lit("malformed CSV line: "), F.col("line")))
         rows = rows.where(F.when(malformed, failure).isNull())
-    return rows.select(*FLOW_COLUMNS)
+    return rows.select(*FLOW_COLUMNS, *keep)
