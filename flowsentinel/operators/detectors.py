@@ -137,13 +137,28 @@ def detector_rows(enriched: DataFrame, detector: DetectorSpec) -> DataFrame:
     return rows
 
 
-def group_measures(enriched: DataFrame, detector: DetectorSpec) -> DataFrame:
-    """Every group of a detector with its measures, before any threshold."""
+def group_measures(
+    enriched: DataFrame, detector: DetectorSpec, extra: list[Column] | None = None
+) -> DataFrame:
+    """Every group of a detector with its measures, before any threshold.
+
+    ``extra`` aggregates are computed in the same pass (for scoring and sweeps).
+    """
     rows = detector_rows(enriched, detector)
     aggs = detector.measures()
     if "label" in rows.columns:
         aggs.append(_label_mode())
-    return rows.groupBy(*detector.keys).agg(*aggs)
+    return rows.groupBy(*detector.keys).agg(*aggs, *(extra or []))
+
+
+def condition(name: str, **thresholds) -> Column:
+    """The default (or given) alert condition of the detector ``name``."""
+    builders = {
+        "port_scan": port_scan_condition,
+        "ddos": ddos_condition,
+        "exfiltration": exfiltration_condition,
+    }
+    return builders[name](**thresholds)
 
 
 def port_scan_condition(min_ports: int = PORT_SCAN_MIN_PORTS) -> Column:
@@ -169,18 +184,23 @@ def exfiltration_condition(
     return (F.col("total_bytes_sent") > min_bytes) & (F.col("avg_ratio_bytes") > min_ratio)
 
 
-def _alerts(groups: DataFrame, detector: DetectorSpec, condition: Column) -> DataFrame:
+def _alerts(groups: DataFrame, detector: DetectorSpec, condition: Column,
+            ordered: bool = True) -> DataFrame:
     # Sort only the few groups over the threshold; keys break ties (NULL first).
+    alerts = groups.where(condition)
+    if not ordered:
+        return alerts
     order = [F.col(detector.severity).desc()] + [F.col(k).asc_nulls_first() for k in detector.keys]
-    return groups.where(condition).orderBy(*order)
+    return alerts.orderBy(*order)
 
 
 def detect_port_scan(
-    enriched: DataFrame, min_ports: int = PORT_SCAN_MIN_PORTS, time_key: str = "hour"
+    enriched: DataFrame, min_ports: int = PORT_SCAN_MIN_PORTS, time_key: str = "hour",
+    ordered: bool = True,
 ) -> DataFrame:
     """Sources touching more than ``min_ports`` distinct ports in one time bucket."""
     det = spec("port_scan", time_key)
-    return _alerts(group_measures(enriched, det), det, port_scan_condition(min_ports))
+    return _alerts(group_measures(enriched, det), det, port_scan_condition(min_ports), ordered)
 
 
 def detect_ddos(
@@ -189,11 +209,12 @@ def detect_ddos(
     min_bytes: int = DDOS_MIN_BYTES,
     reply_bytes: int = DDOS_REPLY_BYTES,
     time_key: str = "hour",
+    ordered: bool = True,
 ) -> DataFrame:
     """Destinations flooded off-hours by many sources with no reply at all."""
     det = spec("ddos", time_key)
     return _alerts(group_measures(enriched, det), det,
-                   ddos_condition(min_sources, min_bytes, reply_bytes))
+                   ddos_condition(min_sources, min_bytes, reply_bytes), ordered)
 
 
 def detect_exfiltration(
@@ -201,18 +222,24 @@ def detect_exfiltration(
     min_bytes: int = EXFIL_MIN_BYTES,
     min_ratio: float = EXFIL_MIN_RATIO,
     time_key: str | None = None,
+    ordered: bool = True,
 ) -> DataFrame:
     """Internal sources sending large, lopsided volumes off-hours to one destination."""
     det = spec("exfiltration", time_key)
-    return _alerts(group_measures(enriched, det), det, exfiltration_condition(min_bytes, min_ratio))
+    return _alerts(group_measures(enriched, det), det,
+                   exfiltration_condition(min_bytes, min_ratio), ordered)
 
 
-def detect_each(enriched: DataFrame) -> dict[str, DataFrame]:
-    """The three alert tables at default thresholds, keyed by detector name."""
+def detect_each(enriched: DataFrame, ordered: bool = True) -> dict[str, DataFrame]:
+    """The three alert tables at default thresholds, keyed by detector name.
+
+    ``ordered=False`` skips the final sort, for alert tables that only feed
+    joins, counts or top-k selections.
+    """
     return {
-        "port_scan": detect_port_scan(enriched),
-        "ddos": detect_ddos(enriched),
-        "exfiltration": detect_exfiltration(enriched),
+        "port_scan": detect_port_scan(enriched, ordered=ordered),
+        "ddos": detect_ddos(enriched, ordered=ordered),
+        "exfiltration": detect_exfiltration(enriched, ordered=ordered),
     }
 
 

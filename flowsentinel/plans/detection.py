@@ -78,12 +78,12 @@ def all_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert groups per detector, zeros included."""
-    return det.detection_summary(det.detect_each(enriched_flow_log(spark, folder)))
+    return det.detection_summary(det.detect_each(enriched_flow_log(spark, folder), ordered=False))
 
 
 def strongest_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most severe alerts of each detector, ranked."""
-    return det.top_alerts(det.detect_each(enriched_flow_log(spark, folder)))
+    return det.top_alerts(det.detect_each(enriched_flow_log(spark, folder), ordered=False))
 
 
 def calendar_hour_port_scan_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,7 +92,7 @@ def export_flows(flows: DataFrame, out_dir: str) -> DataFrame:
 
 def detection_report(enriched: DataFrame, k: int = 10) -> DataFrame:
     """The k strongest alerts of each detector in one narrow table; nothing is written."""
-    top = det.top_alerts(det.detect_each(enriched), k)
+    top = det.top_alerts(det.detect_each(enriched, ordered=False), k)
     measure = F.coalesce("distinct_ports", "distinct_sources", "total_bytes_sent")
     return top.select(
         "detector", F.col("rank").cast("int"), "src_ip", "dst_ip", "hour",

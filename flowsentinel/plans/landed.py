@@ -141,7 +141,9 @@ def partitioned_flows(spark: SparkSession, folder: str) -> DataFrame:
 def summary_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The detection summary written as a one-part headered CSV and read back."""
     path = scratch_path(spark, "summary")
-    write_summary_csv(det.detection_summary(det.detect_each(enriched_flow_log(spark, folder))), path)
+    write_summary_csv(
+        det.detection_summary(det.detect_each(enriched_flow_log(spark, folder), ordered=False)), path
+    )
     return jobs.read_summary(spark, path)
 
 

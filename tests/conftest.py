@@ -12,6 +12,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from flowsentinel.plans.sql_common import ENRICHED_FLOWS_CTE as ENRICHED_SQL_FOR_TESTS
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -98,3 +100,4 @@ def assert_same_rows(df, sql: str, folder: str):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
+
