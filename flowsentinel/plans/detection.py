@@ -41,6 +41,47 @@ def port_features(spark: SparkSession, folder: str) -> DataFrame:
     return add_port_features(parsed_flow_log(spark, folder))
 
 
+def _with_feature(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    from flowsentinel.schema import FLOW_COLUMNS
+
+    return enriched_flow_log(spark, folder).select(*FLOW_COLUMNS, column)
+
+
+def hour_feature(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed flows plus hour of day (0-23, UTC)."""
+    return _with_feature(spark, folder, "hour")
+
+
+def day_of_week_feature(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed flows plus day of week (1 = Sunday .. 7 = Saturday)."""
+    return _with_feature(spark, folder, "day_of_week")
+
+
+def off_hours_feature(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed flows plus the off-hours flag (hours 0-6)."""
+    return _with_feature(spark, folder, "is_off_hours")
+
+
+def byte_ratio_feature(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed flows plus the sent/received byte ratio (-1.0 without a positive reply)."""
+    return _with_feature(spark, folder, "ratio_bytes")
+
+
+def bytes_per_packet_feature(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed flows plus bytes per packet (0.0 without packets)."""
+    return _with_feature(spark, folder, "bytes_per_packet")
+
+
+def internal_source_feature(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed flows plus the internal-source flag (prefix rule)."""
+    return _with_feature(spark, folder, "is_internal_src")
+
+
+def port_category_feature(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed flows plus the destination port category."""
+    return _with_feature(spark, folder, "port_category")
+
+
 def enriched_flows(spark: SparkSession, folder: str) -> DataFrame:
     """The 19-column enriched flow table."""
     return enriched_flow_log(spark, folder)
@@ -221,3 +262,18 @@ FROM (
              src_ip ASC NULLS FIRST, dst_ip ASC NULLS FIRST, hour ASC NULLS FIRST) AS rank
   FROM ({ALL_ALERTS_SQL})
 ) WHERE rank <= 10"""
+
+
+def _feature_sql(column: str) -> str:
+    return f"""WITH {ENRICHED_FLOWS_CTE}
+SELECT timestamp, src_ip, dst_ip, src_port, dst_port, protocol, bytes_sent, bytes_received,
+       duration_ms, packets, flag, label, {column} FROM enriched"""
+
+
+HOUR_FEATURE_SQL = _feature_sql("hour")
+DAY_OF_WEEK_FEATURE_SQL = _feature_sql("day_of_week")
+OFF_HOURS_FEATURE_SQL = _feature_sql("is_off_hours")
+BYTE_RATIO_FEATURE_SQL = _feature_sql("ratio_bytes")
+BYTES_PER_PACKET_FEATURE_SQL = _feature_sql("bytes_per_packet")
+INTERNAL_SOURCE_FEATURE_SQL = _feature_sql("is_internal_src")
+PORT_CATEGORY_FEATURE_SQL = _feature_sql("port_category")
