@@ -44,3 +44,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write into the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/flowsentinel-rdd")
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet to a fresh shared folder and return it read back.
+
+    Used where a small intermediate result feeds several branches of a
+    plan, so the large input behind it is read once.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
