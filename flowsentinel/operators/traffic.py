@@ -55,10 +55,10 @@ def label_by_hour(enriched: DataFrame) -> DataFrame:
     bound that holds at any scale, so they are broadcast to the join.
     """
     counts = enriched.groupBy("hour", "label").agg(F.count(F.lit(1)).alias("flows"))
-    totals = counts.groupBy("hour").agg(F.sum("flows").alias("_hour_flows"))
-    joined = counts.join(F.broadcast(totals), counts["hour"].eqNullSafe(totals["hour"]))
+    totals = counts.groupBy(F.col("hour").alias("_hour")).agg(F.sum("flows").alias("_hour_flows"))
+    joined = counts.join(F.broadcast(totals), F.col("hour").eqNullSafe(F.col("_hour")))
     return joined.select(
-        counts["hour"],
+        "hour",
         "label",
         "flows",
         F.round(F.col("flows") / F.col("_hour_flows"), 4).alias("share"),
