@@ -68,6 +68,14 @@ def quarantine_lines(files: DataFrame, lines: DataFrame, flows_path: str,
     return spark.read.parquet(quarantine_path)
 
 
+def partitioned_schema(schema, column: str = "protocol"):
+    """The schema of a table written partitioned by ``column``: that column moves last."""
+    from pyspark.sql import types as T
+
+    fields = [f for f in schema.fields if f.name != column]
+    return T.StructType(fields + [schema[column]])
+
+
 def _alert_tables(enriched: DataFrame) -> dict[str, DataFrame]:
     return det.detect_each(enriched)
 
@@ -81,11 +89,14 @@ def export_flows(flows: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = flows.sparkSession
     enriched_path = f"{out_dir}/flows"
-    write_parquet_partitioned(enrich_flows(flows).select(*ENRICHED_COLUMNS), enriched_path)
-    enriched = spark.read.parquet(enriched_path)
+    enriched = enrich_flows(flows).select(*ENRICHED_COLUMNS)
+    write_parquet_partitioned(enriched, enriched_path)
+    # Read back with the known schema: an empty input leaves no files to infer it from.
+    enriched = spark.read.schema(partitioned_schema(enriched.schema)).parquet(enriched_path)
+    written = {}
     for name, alerts in _alert_tables(enriched).items():
         write_parquet(alerts, f"{out_dir}/{name}")
-    written = {name: spark.read.parquet(f"{out_dir}/{name}") for name in det.DETECTOR_NAMES}
+        written[name] = spark.read.schema(alerts.schema).parquet(f"{out_dir}/{name}")
     write_summary_csv(det.detection_summary(written), f"{out_dir}/summary")
     return spark.read.schema(SUMMARY_SCHEMA).option("header", True).csv(f"{out_dir}/summary")
 

@@ -119,11 +119,7 @@ def port_scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _enriched_schema(spark: SparkSession, folder: str):
-    from pyspark.sql import types as T
-
-    fields = {f.name: f for f in enriched_flow_log(spark, folder).schema.fields}
-    order = [c for c in ENRICHED_COLUMNS if c != "protocol"] + ["protocol"]
-    return T.StructType([fields[c] for c in order])
+    return jobs.partitioned_schema(enriched_flow_log(spark, folder).select(*ENRICHED_COLUMNS).schema)
 
 
 def read_partitioned_flows(spark: SparkSession, path: str, schema) -> DataFrame:

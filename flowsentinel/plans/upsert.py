@@ -53,6 +53,7 @@ def apply_landings(
     exists = _archive_exists(spark, archive_path)
     if exists:
         archive = spark.read.parquet(archive_path)
+        archive = archive.withColumn("bucket", F.col("bucket").cast("int"))
         current = archive.groupBy("file_name").agg(
             F.max(F.struct("landed_at", "file_id")).alias("_cur")
         )
@@ -84,4 +85,5 @@ def apply_landings(
         .partitionBy("bucket")
         .parquet(archive_path)
     )
-    return spark.read.parquet(archive_path).select(*ARCHIVE_COLUMNS)
+    # Read back with the known schema: an archive of header-only files has no data files.
+    return spark.read.schema(update.schema).parquet(archive_path).select(*ARCHIVE_COLUMNS)

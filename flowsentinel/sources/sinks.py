@@ -45,8 +45,9 @@ def write_summary_csv(summary: DataFrame, path: str) -> None:
 def write_flow_csv(flows: DataFrame, path: str) -> None:
     """Overwrite ``path`` with headered CSV in time order, NULL times last.
 
-    Timestamps are written as ``yyyy-MM-dd HH:mm:ss`` and NULL as an empty
-    field, so ``read_flow_csv`` reads the folder back to the same rows.  The
+    Timestamps are written as ``yyyy-MM-dd HH:mm:ss``, NULL as an empty
+    field, and padded text keeps its blanks (Spark trims them on write by
+    default), so ``read_flow_csv`` reads the folder back to the same rows.  The
     global sort is a range-partitioned sort: each part file holds one time
     range and the part files follow each other in time.
     """
@@ -58,5 +59,7 @@ def write_flow_csv(flows: DataFrame, path: str) -> None:
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
