@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowsentinel.operators.enrich import parse_timestamp
 from flowsentinel.schema import FLOW_COLUMNS
-from flowsentinel.session import ensure_checkpoint_dir
+from flowsentinel.session import materialize
 from flowsentinel.sources.csv_lines import landed_lines, parse_flow_lines
 
 ARCHIVE_COLUMNS = ["file_name", "file_id", "landed_at"] + FLOW_COLUMNS
@@ -77,8 +77,7 @@ def apply_landings(
         update = kept.unionByName(update)
         # The new bucket content reads the archive it replaces, so it is
         # materialized in the shared checkpoint folder before the overwrite.
-        ensure_checkpoint_dir(spark)
-        update = update.checkpoint(eager=True)
+        update = materialize(update, "archive-update")
     (
         update.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
