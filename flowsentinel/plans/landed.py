@@ -15,6 +15,7 @@ from flowsentinel.operators import landing, profiling, traffic
 from flowsentinel.operators.enrich import enrich_flows, parse_timestamp
 from flowsentinel.plans import jobs
 from flowsentinel.plans.common import enriched_flow_log, parsed_flow_log
+from flowsentinel.plans.sql_common import ENRICHED_FLOWS_CTE, PARSED_FLOWS_CTE
 from flowsentinel.plans.upsert import apply_landings
 from flowsentinel.schema import ENRICHED_COLUMNS, FLOW_COLUMNS
 from flowsentinel.session import scratch_path, use_utc
@@ -178,3 +179,23 @@ def redelivery_archive(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return apply_landings(spark, scratch_path(spark, "archive_by_name"),
                           load_flow_files(spark, folder), load_flow_lines(spark, folder))
+
+
+PARTITIONED_FLOWS_SQL = f"""WITH {ENRICHED_FLOWS_CTE}
+SELECT timestamp, src_ip, dst_ip, src_port, dst_port, bytes_sent, bytes_received, duration_ms,
+       packets, flag, label, hour, day_of_week, is_off_hours, ratio_bytes, bytes_per_packet,
+       is_internal_src, port_category, protocol
+FROM enriched"""
+
+# Written as CSV and read back: empty strings come back as NULL.
+FLOW_CSV_SQL = f"""WITH {PARSED_FLOWS_CTE}
+SELECT timestamp, nullif(src_ip, '') AS src_ip, nullif(dst_ip, '') AS dst_ip, src_port, dst_port,
+       nullif(protocol, '') AS protocol, bytes_sent, bytes_received, duration_ms, packets,
+       nullif(flag, '') AS flag, nullif(label, '') AS label
+FROM parsed"""
+
+PARTITION_SUMMARY_SQL = f"""WITH {ENRICHED_FLOWS_CTE}
+SELECT protocol, count(*) AS flows, sum(bytes_sent)::BIGINT AS total_bytes_sent,
+       count(*) FILTER (WHERE is_off_hours = 1) AS off_hours_flows,
+       count(*) FILTER (WHERE is_internal_src = 1) AS internal_source_flows
+FROM enriched GROUP BY protocol"""
