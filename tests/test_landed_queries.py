@@ -81,3 +81,72 @@ def test_landing_lateness(spark, folder):
     got = {r.file_id: (r.max_flow_time, r.lateness_seconds, r.landing_number)
            for r in q.landing_lateness(spark, folder).collect()}
     assert got == want
+
+
+def _landing_stats(folder):
+    files = brute.table(folder, "flow_files")
+    by_file = brute.data_lines(brute.table(folder, "flow_csv_lines"))
+    stats = {}
+    for f in files:
+        times = [brute.parse_time(brute.parse(line)[0]["timestamp"])
+                 for _, line in by_file.get(f["file_id"], [])]
+        times = [t for t in times if t is not None]
+        newest = max(times) if times else None
+        late = None if newest is None else (f["landed_at"].replace(tzinfo=None) - newest).total_seconds()
+        stats[f["file_id"]] = (len(by_file.get(f["file_id"], [])), late)
+    return files, by_file, stats
+
+
+def test_sensor_profile(spark, folder):
+    files, _, stats = _landing_stats(folder)
+    want = {}
+    for f in files:
+        s = want.setdefault(f["sensor"], {"files": 0, "names": set(), "header": 0, "lines": 0, "late": 0})
+        n, late = stats[f["file_id"]]
+        s["files"] += 1
+        s["names"].add(f["file_name"])
+        s["header"] += n == 0
+        s["lines"] += n
+        s["late"] += late is not None and late > 21600
+    want = {k: (v["files"], len(v["names"]), v["files"] - len(v["names"]), v["header"], v["lines"],
+                v["late"]) for k, v in want.items()}
+    got = {r.sensor: (r.files, r.distinct_names, r.redeliveries, r.header_only, r.data_lines,
+                      r.late_files) for r in q.sensor_profile(spark, folder).collect()}
+    assert got == want
+
+
+def test_redelivery_archive(spark, folder):
+    files, by_file, _ = _landing_stats(folder)
+    want = collections.Counter()
+    for f in brute.latest_landings(files):
+        for _, line in by_file.get(f["file_id"], []):
+            row = brute.parse(line)[0]
+            row["timestamp"] = brute.parse_time(row["timestamp"])
+            want[(f["file_name"], f["file_id"]) + tuple(row[c] for c in brute.COLUMNS)] += 1
+    got = collections.Counter(
+        (r.file_name, r.file_id) + tuple(r[c] for c in brute.COLUMNS)
+        for r in q.redelivery_archive(spark, folder).collect())
+    assert got == want
+
+
+def test_sensor_hourly_stream(spark, folder):
+    from flowsentinel.plans import streams
+
+    files, by_file, _ = _landing_stats(folder)
+    first = {}
+    for f in sorted(files, key=lambda f: (f["landed_at"], f["file_id"])):
+        first.setdefault(f["file_name"], f)
+    want = {}
+    for f in first.values():
+        for _, line in by_file.get(f["file_id"], []):
+            row = brute.parse(line)[0]
+            ts = brute.parse_time(row["timestamp"])
+            if ts is None:
+                continue
+            key = (f["sensor"], ts.replace(minute=0, second=0))
+            flows, total = want.get(key, (0, None))
+            b = row["bytes_sent"]
+            want[key] = (flows + 1, total if b is None else (total or 0) + b)
+    got = {(r.sensor, r.window_start): (r.flows, r.total_bytes_sent)
+           for r in streams.sensor_hourly_stream(spark, folder).collect()}
+    assert got == want
