@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsentinel.schema import ATTACK_LABELS, VOLUME_COLUMNS
+from flowsentinel.session import materialize
 
 NUMERIC_METRICS = ("count", "mean", "stddev", "min", "max")
 
@@ -28,10 +29,13 @@ def _pct(part: Column, total: Column, digits: int = 2) -> Column:
 def profile_labels(flows: DataFrame) -> DataFrame:
     """label, count, pct of all rows (NULL a label of its own), largest first.
 
-    The total is a scalar subquery over the grouped counts, so no task
-    ever holds more than one group's row.
+    The per-label counts are written once (one row per label); the total
+    is a scalar subquery over that small table, so the flows are scanned
+    once and no window gathers the groups into one task.
     """
-    counts = flows.groupBy("label").agg(F.count(F.lit(1)).alias("count"))
+    counts = materialize(
+        flows.groupBy("label").agg(F.count(F.lit(1)).alias("count")), "label-counts"
+    )
     total = counts.select(F.sum("count")).scalar()
     return counts.withColumn("pct", _pct(F.col("count"), total)).orderBy(
         F.col("count").desc(), F.col("label").asc_nulls_first()
