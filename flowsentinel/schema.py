@@ -28,14 +28,6 @@ FLOW_SCHEMA = T.StructType(
 
 FLOW_COLUMNS = [f.name for f in FLOW_SCHEMA.fields]
 
-# The same twelve fields once the timestamp text has been parsed.
-PARSED_FLOW_SCHEMA = T.StructType(
-    [
-        T.StructField("timestamp", T.TimestampType(), True) if f.name == "timestamp" else f
-        for f in FLOW_SCHEMA.fields
-    ]
-)
-
 TIME_FEATURES = ["hour", "day_of_week", "is_off_hours"]
 NETWORK_FEATURES = ["ratio_bytes", "bytes_per_packet", "is_internal_src"]
 PORT_FEATURES = ["port_category"]

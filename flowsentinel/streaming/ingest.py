@@ -11,7 +11,6 @@ often it lands.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flowsentinel.operators.enrich import enrich_flows
 from flowsentinel.schema import ENRICHED_COLUMNS

@@ -12,7 +12,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from flowsentinel.plans.sql_common import ENRICHED_FLOWS_CTE as ENRICHED_SQL_FOR_TESTS
 
 
 def data_root() -> str:

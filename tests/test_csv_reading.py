@@ -1,7 +1,6 @@
 """Reading dirty CSV lines and files: permissive, drop-malformed and fail-fast modes."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from flowsentinel.sources.csv_lines import parse_flow_lines, split_flow_lines
 from flowsentinel.sources.csv_files import read_flow_csv
