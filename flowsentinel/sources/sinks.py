@@ -49,11 +49,13 @@ def write_flow_csv(flows: DataFrame, path: str) -> None:
     field, and padded text keeps its blanks (Spark trims them on write by
     default), so ``read_flow_csv`` reads the folder back to the same rows.  The
     global sort is a range-partitioned sort: each part file holds one time
-    range and the part files follow each other in time.
+    range and the part files follow each other in time.  A hash of the row
+    breaks ties, so a time shared by very many rows (NULL above all) is
+    split over several part files instead of one task.
     """
     (
         flows.select(*FLOW_COLUMNS)
-        .orderBy(F.col("timestamp").asc_nulls_last())
+        .orderBy(F.col("timestamp").asc_nulls_last(), F.xxhash64(*FLOW_COLUMNS))
         .write.mode("overwrite")
         .option("header", True)
         .option("timestampFormat", TIMESTAMP_FORMAT)
