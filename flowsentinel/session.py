@@ -14,6 +14,32 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings the plans are designed around on a large cluster.  Adaptive
+# execution re-plans at runtime: it coalesces small shuffle partitions,
+# broadcasts a join side only when its measured size is under the limit,
+# and splits skewed join partitions (a hot destination or file).
+CLUSTER_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Start wide and let adaptive execution coalesce: about 100 TB of flows
+    # at 256 MB per partition.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "40000",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
+def apply_cluster_settings(spark: SparkSession, overwrite: bool = False) -> None:
+    """Set ``CLUSTER_SETTINGS`` on the session, keeping values already set unless asked."""
+    for key, value in CLUSTER_SETTINGS.items():
+        if overwrite or spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+
+
 def use_utc(spark: SparkSession) -> None:
     """Read and show flow times as UTC (they carry no zone in the text)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
