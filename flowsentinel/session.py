@@ -34,9 +34,14 @@ CLUSTER_SETTINGS = {
 
 
 def apply_cluster_settings(spark: SparkSession, overwrite: bool = False) -> None:
-    """Set ``CLUSTER_SETTINGS`` on the session, keeping values already set unless asked."""
+    """Set ``CLUSTER_SETTINGS`` on the session.
+
+    Keys given when the application was submitted keep their values unless
+    ``overwrite`` is true.
+    """
+    submitted = spark.sparkContext.getConf()
     for key, value in CLUSTER_SETTINGS.items():
-        if overwrite or spark.conf.get(key, None) in (None, ""):
+        if overwrite or not submitted.contains(key):
             spark.conf.set(key, value)
 
 
