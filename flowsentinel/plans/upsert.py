@@ -6,21 +6,41 @@ fall into (dynamic partition overwrite), so the cost of an update grows
 with the batch, not with the archive.  Within a bucket a name's rows are
 replaced by the rows of its newest landing; a landing older than the one
 already archived changes nothing, which makes replays idempotent.
+
+Besides flow rows the table stores one landing record per file name (the
+landing applied last, kept even when that landing had no data lines) and
+one empty marker per rewritten bucket; both carry ``landing_record =
+true`` and ``read_archive`` leaves them out.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowsentinel.operators.enrich import parse_timestamp
-from flowsentinel.schema import FLOW_COLUMNS
+from flowsentinel.schema import FLOW_COLUMNS, FLOW_SCHEMA
 from flowsentinel.session import materialize
 from flowsentinel.sources.csv_lines import landed_lines, parse_flow_lines
 
 ARCHIVE_COLUMNS = ["file_name", "file_id", "landed_at"] + FLOW_COLUMNS
 DEFAULT_BUCKETS = 16
 
+# The stored layout: the archive columns, timestamps parsed, then the bucket.
+ARCHIVE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("file_id", T.LongType()),
+        T.StructField("landed_at", T.TimestampType()),
+    ]
+    + [
+        T.StructField(f.name, T.TimestampType() if f.name == "timestamp" else f.dataType)
+        for f in FLOW_SCHEMA.fields
+    ]
+    + [T.StructField("landing_record", T.BooleanType()), T.StructField("bucket", T.IntegerType())]
+)
+
 
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int")
@@ -30,7 +50,7 @@ def _archive_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
+    return fs.exists(hadoop_path)
 
 
 def apply_landings(
@@ -50,31 +70,39 @@ def apply_landings(
         .drop("_n")
         .withColumn("bucket", _bucket(buckets))
     )
+    touched = newest.select("bucket").distinct()
     exists = _archive_exists(spark, archive_path)
     if exists:
-        archive = spark.read.parquet(archive_path)
-        archive = archive.withColumn("bucket", F.col("bucket").cast("int"))
-        current = archive.groupBy("file_name").agg(
-            F.max(F.struct("landed_at", "file_id")).alias("_cur")
+        # Only the buckets this batch touches are read: the semi-join on the
+        # partition column prunes every other bucket folder at runtime.
+        archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_path).join(
+            touched, "bucket", "left_semi"
+        ).where(F.col("file_name").isNotNull())
+        current = archive.where("landing_record").select(
+            "file_name", F.struct("landed_at", "file_id").alias("_cur")
         )
         newest = newest.join(current, "file_name", "left").where(
             F.col("_cur").isNull() | (F.struct("landed_at", "file_id") >= F.col("_cur"))
         ).drop("_cur")
     rows = parse_timestamp(
-        parse_flow_lines(
-            landed_lines(lines, newest.select("file_id")), keep=("file_id",)
-        )
-    ).join(newest.select("file_id", "file_name", "landed_at", "bucket"), "file_id")
-    update = rows.select(*ARCHIVE_COLUMNS, "bucket")
+        parse_flow_lines(landed_lines(lines, newest.select("file_id")), keep=("file_id",))
+    ).join(newest, "file_id").withColumn("landing_record", F.lit(False))
+    records = newest.select(
+        *[F.col(c) if c in newest.columns else F.lit(None).cast(ARCHIVE_SCHEMA[c].dataType).alias(c)
+          for c in ARCHIVE_SCHEMA.fieldNames() if c not in ("landing_record", "bucket")],
+        F.lit(True).alias("landing_record"), "bucket",
+    )
+    # One empty marker per touched bucket makes sure a bucket left without
+    # rows is still rewritten, i.e. emptied.
+    markers = touched.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in ARCHIVE_SCHEMA.fields
+          if f.name not in ("landing_record", "bucket")],
+        F.lit(True).alias("landing_record"), "bucket",
+    )
+    update = rows.select(*ARCHIVE_SCHEMA.fieldNames()).unionByName(records).unionByName(markers)
     if exists:
-        touched = newest.select("bucket").distinct()
-        names = newest.select("file_name")
-        kept = (
-            archive.join(touched, "bucket", "left_semi")
-            .join(names, "file_name", "left_anti")
-            .select(*ARCHIVE_COLUMNS, "bucket")
-        )
-        update = kept.unionByName(update)
+        kept = archive.join(newest.select("file_name"), "file_name", "left_anti")
+        update = kept.select(*ARCHIVE_SCHEMA.fieldNames()).unionByName(update)
         # The new bucket content reads the archive it replaces, so it is
         # materialized in the shared checkpoint folder before the overwrite.
         update = materialize(update, "archive-update")
@@ -84,5 +112,14 @@ def apply_landings(
         .partitionBy("bucket")
         .parquet(archive_path)
     )
-    # Read back with the known schema: an archive of header-only files has no data files.
-    return spark.read.schema(update.schema).parquet(archive_path).select(*ARCHIVE_COLUMNS)
+    return read_archive(spark, archive_path)
+
+
+def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
+    """The archive's rows (bucket markers left out)."""
+    return (
+        spark.read.schema(ARCHIVE_SCHEMA)
+        .parquet(archive_path)
+        .where(~F.col("landing_record"))
+        .select(*ARCHIVE_COLUMNS)
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowsentinel.operators.enrich import enrich_flows, parse_timestamp
 from flowsentinel.plans import jobs
-from flowsentinel.plans.upsert import apply_landings
+from flowsentinel.plans.upsert import apply_landings, read_archive
 from flowsentinel.schema import FLOW_COLUMNS, FLOW_SCHEMA
 from flowsentinel.sources.csv_files import read_flow_csv
 from flowsentinel.sources.sinks import write_flow_csv
@@ -79,7 +79,7 @@ def test_archive_replay_is_idempotent(spark, sf_small, tmp_path):
     replay = _bag(apply_landings(spark, path, oldest, lines).collect())
     assert replay == first
     names = {r.file_name for r in files.collect()}
-    archived = spark.read.parquet(path)
+    archived = read_archive(spark, path)
     assert {r.file_name for r in archived.select("file_name").distinct().collect()} <= names
     newest = {}
     for r in ordered:
@@ -92,3 +92,22 @@ def test_enrich_ignores_partitioning(spark, sf_small):
     a = _bag(enrich_flows(flows).collect())
     b = _bag(enrich_flows(flows.repartition(7)).collect())
     assert a == b
+
+
+def test_archive_empties_a_bucket_replaced_by_a_header_only_landing(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up landings: one file, then a later header-only landing of the same name.
+    files = spark.createDataFrame(
+        [(1, "s/2026/02/02/flows_0100.csv", "s", dt.datetime(2026, 2, 2, 2, 0)),
+         (2, "s/2026/02/02/flows_0100.csv", "s", dt.datetime(2026, 2, 3, 2, 0))],
+        "file_id bigint, file_name string, sensor string, landed_at timestamp")
+    header = "timestamp,src_ip,dst_ip,src_port,dst_port,protocol,bytes_sent,bytes_received," \
+             "duration_ms,packets,flag,label"
+    lines = spark.createDataFrame(
+        [(1, 1, header), (1, 2, "2026-02-02 01:00:00,10.0.0.1,10.0.0.2,1,2,TCP,3,4,5,6,ACK,normal"),
+         (2, 1, header)], "file_id bigint, line_no int, line string")
+    path = str(tmp_path / "archive")
+    assert apply_landings(spark, path, files.where("file_id = 1"), lines).count() == 1
+    assert apply_landings(spark, path, files.where("file_id = 2"), lines).count() == 0
+    assert apply_landings(spark, path, files.where("file_id = 1"), lines).count() == 0
