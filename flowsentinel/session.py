@@ -3,12 +3,15 @@
 Flow times carry no zone; they are read and shown as UTC, so every job
 pins the session time zone.  Intermediate tables (graph iterations,
 streaming checkpoints, job outputs without an explicit path) live under
-the shared folder the cluster names in ``spark.checkpoint.dir``; the
-library never falls back to a machine-local folder.
+the shared folder the cluster names in ``spark.checkpoint.dir``.  On a
+cluster without that setting the jobs refuse to run rather than pick a
+machine-local folder that other executors could not see; only a local
+master, where every task runs on one machine, gets a folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,6 +62,11 @@ def shared_dir(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        # In local mode every task runs on this machine, so a folder of its
+        # own is shared by construction; remember it for the session.
+        base = tempfile.mkdtemp(prefix="flowsentinel-")
+        spark.conf.set("spark.checkpoint.dir", base)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder every executor can reach"
