@@ -65,8 +65,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not base and spark.sparkContext.master.startswith("local"):
         # In local mode every task runs on this machine, so a folder of its
         # own is shared by construction; remember it for the session.
-        base = tempfile.mkdtemp(prefix="flowsentinel-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flowsentinel-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder every executor can reach"

@@ -32,9 +32,9 @@ def spark():
         .config("spark.driver.memory", "4g")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         # Tests run on one machine, so a local folder stands in for the shared one.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="flowsentinel-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flowsentinel-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
