@@ -9,6 +9,8 @@ table) and derives the rest from it, so the source is read once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,10 +95,15 @@ def export_flows(flows: DataFrame, out_dir: str) -> DataFrame:
     write_parquet_partitioned(enriched, enriched_path)
     # Read back with the known schema: an empty input leaves no files to infer it from.
     enriched = spark.read.schema(partitioned_schema(enriched.schema)).parquet(enriched_path)
-    written = {}
-    for name, alerts in _alert_tables(enriched).items():
-        write_parquet(alerts, f"{out_dir}/{name}")
-        written[name] = spark.read.schema(alerts.schema).parquet(f"{out_dir}/{name}")
+    alerts = _alert_tables(enriched)
+    # The three alert tables are independent jobs; submitting them together
+    # lets the scheduler run their stages side by side.
+    with ThreadPoolExecutor(max_workers=len(alerts)) as pool:
+        for done in [pool.submit(write_parquet, df, f"{out_dir}/{name}")
+                     for name, df in alerts.items()]:
+            done.result()
+    written = {name: spark.read.schema(df.schema).parquet(f"{out_dir}/{name}")
+               for name, df in alerts.items()}
     write_summary_csv(det.detection_summary(written), f"{out_dir}/summary")
     return spark.read.schema(SUMMARY_SCHEMA).option("header", True).csv(f"{out_dir}/summary")
 
