@@ -9,11 +9,16 @@ dropped for arriving late; the price is state that grows with the number
 of distinct grain keys.
 
 Each micro-batch emits the updated grain rows (update mode) and writes
-them to ``<state>/log/batch_id=N`` in overwrite mode, which makes a
-replayed batch idempotent.  The alerts are a batch query over the log:
-the newest row per grain key, then the detector's measures and
-thresholds.  An optional summary folder keeps one row per detector with
-its current alert count, rewritten after every batch.
+them to ``<state>/log/day=D/batch_id=N`` with dynamic partition
+overwrite, which makes a replayed batch idempotent.  The alerts are a
+batch query over the log: the newest row per grain key, then the
+detector's measures and thresholds.
+
+An optional summary folder keeps one row per detector with its current
+alert count.  After each batch only the days that batch touched are
+recounted (new flows mostly touch the latest windows), their counts are
+rewritten in ``<state>/day_counts``, and the summary is the sum of those
+per-day counts, so the work per batch does not grow with the history.
 """
 
 from __future__ import annotations
@@ -111,7 +116,7 @@ def grain_aggregate(flows: DataFrame, d: StreamDetector) -> DataFrame:
 
 def _latest(log: DataFrame, d: StreamDetector) -> DataFrame:
     """The newest emitted row of every grain key in the update log."""
-    values = [c for c in log.columns if c not in (*d.grain, "batch_id")]
+    values = [c for c in log.columns if c not in (*d.grain, "batch_id", "day")]
     latest = log.groupBy(*d.grain).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     )
@@ -128,9 +133,17 @@ def label_mode(counts: DataFrame, keys: list[str], count_col: str = "n") -> Data
     )
 
 
-def alerts_from_log(spark: SparkSession, log_path: str, d: StreamDetector) -> DataFrame:
-    """The detector's alerts over everything the stream has consumed so far."""
-    latest = _latest(spark.read.parquet(log_path), d)
+def alerts_from_log(spark: SparkSession, log_path: str, d: StreamDetector,
+                    days: DataFrame | None = None) -> DataFrame:
+    """The detector's alerts over everything the stream has consumed so far.
+
+    With ``days`` (a ``day`` column) only those days of the log are read;
+    the semi-join on the partition column prunes the other day folders.
+    """
+    log = spark.read.parquet(log_path)
+    if days is not None:
+        log = log.join(days, "day", "left_semi")
+    latest = _latest(log, d)
     keys = _final_keys(d)
     groups = latest.groupBy(*keys).agg(*d.final_measures())
     labels = label_mode(latest, keys)
@@ -142,6 +155,30 @@ def alerts_from_log(spark: SparkSession, log_path: str, d: StreamDetector) -> Da
     return joined.where(d.condition()).select(*d.columns)
 
 
+def _day(d: StreamDetector):
+    return F.to_date(F.col(d.time_key))
+
+
+def _refresh_summary(spark: SparkSession, state_dir: str, summary_dir: str,
+                     d: StreamDetector, batch_id: int) -> None:
+    log_path = f"{state_dir}/log"
+    touched = spark.read.parquet(log_path).where(F.col("batch_id") == batch_id).select(
+        "day").distinct()
+    alerts = alerts_from_log(spark, log_path, d, touched)
+    per_day = alerts.groupBy(_day(d).alias("day")).agg(F.count(F.lit(1)).alias("alerts"))
+    counts = touched.join(per_day, "day", "left").select(
+        F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts"), "day")
+    (
+        counts.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(f"{state_dir}/day_counts")
+    )
+    total = spark.read.parquet(f"{state_dir}/day_counts").agg(
+        F.coalesce(F.sum("alerts"), F.lit(0)).cast("bigint").alias("cases_detected"))
+    total.write.mode("overwrite").parquet(f"{summary_dir}/anomaly_type={d.name}")
+
+
 def start_stream_detector(flows: DataFrame, d: StreamDetector, state_dir: str,
                           summary_dir: str | None = None, available_now: bool = True):
     """Start the streaming detector ``d`` on the flow stream; returns the query.
@@ -153,10 +190,15 @@ def start_stream_detector(flows: DataFrame, d: StreamDetector, state_dir: str,
     log_path = f"{state_dir}/log"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        (
+            batch.withColumns({"day": _day(d), "batch_id": F.lit(batch_id)})
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "batch_id")
+            .parquet(log_path)
+        )
         if summary_dir is not None:
-            count = alerts_from_log(spark, log_path, d).agg(F.count(F.lit(1)).alias("cases_detected"))
-            count.write.mode("overwrite").parquet(f"{summary_dir}/anomaly_type={d.name}")
+            _refresh_summary(spark, state_dir, summary_dir, d, batch_id)
 
     writer = (
         grain_aggregate(flows, d)

@@ -100,3 +100,27 @@ def test_watermark_drops_rows_after_their_window_closed(spark, tmp_path):
     got = run_watermarked_traffic(stream_table(spark, source, "flow_log"), table, ckpt, "1 hour")
     flows = {r.window_start: r.flows for r in got.collect()}
     assert flows.get(dt.datetime(2026, 2, 2, 10, 0)) == 1
+
+
+def test_summary_is_maintained_across_restarts(spark, sf_small, tmp_path):
+    source = str(tmp_path / "source")
+    first, second, whole = _halves(spark, sf_small)
+    summary = str(tmp_path / "summary")
+
+    def run():
+        for name in ("port_scan", "ddos", "exfiltration"):
+            sdet.run_stream_detector(stream_table(spark, source, "flow_log"), name,
+                                     str(tmp_path / name), summary)
+        return {r.anomaly_type: r.cases_detected for r in sdet.detection_summary(spark, summary).collect()}
+
+    _stage(first, source, 1)
+    run()
+    _stage(second, source, 2)
+    got = run()
+    enriched = enrich_flows(whole)
+    want = {
+        "port_scan": det.detect_port_scan(enriched, time_key="window_start", ordered=False).count(),
+        "ddos": det.detect_ddos(enriched, time_key="window_start", ordered=False).count(),
+        "exfiltration": det.detect_exfiltration(enriched, time_key="night", ordered=False).count(),
+    }
+    assert got == want
