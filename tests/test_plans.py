@@ -32,3 +32,8 @@ def test_per_hour_top_k_is_limited_before_the_shuffle(spark, sf_small):
     df = reports.busiest_targets(spark, sf_small)
     df.collect()
     assert "WindowGroupLimit" in _plan(df)
+
+
+def test_internal_prefix_filter_reaches_the_scan(spark, sf_small):
+    plan = _plan(detection.exfiltration_alerts(spark, sf_small))
+    assert "StringStartsWith(src_ip,192.168.)" in plan and "StringStartsWith(src_ip,10.0.)" in plan
