@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from flowsentinel.session import scratch_path
 
 MAX_ROUNDS = 64
+# Propagation steps per materialized round: enough to halve the rounds,
+# few enough to keep each round's plan small.
+STEPS_PER_ROUND = 2
 
 
 class _Rounds:
@@ -57,6 +60,21 @@ def undirected_edges(edges: DataFrame) -> DataFrame:
     return forward.unionByName(backward).where(F.col("u") != F.col("v")).distinct()
 
 
+def _propagate_and_jump(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """One step: take the smallest neighbour label, then the label's own label."""
+    offered = pairs.join(labels, pairs["v"] == labels["node"]).select(
+        pairs["u"].alias("node"), labels["comp"].alias("offer")
+    )
+    best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
+    step = labels.join(best, "node", "left").select(
+        "node", F.least("comp", F.coalesce("offer", "comp")).alias("comp")
+    )
+    parent = step.select(F.col("node").alias("p"), F.col("comp").alias("pcomp"))
+    return step.join(parent, step["comp"] == parent["p"], "left").select(
+        "node", F.least("comp", F.coalesce("pcomp", "comp")).alias("comp")
+    )
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame,
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, component): component = the smallest node id connected to the node.
@@ -67,24 +85,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
     pairs = rounds.cut(undirected_edges(edges))
     labels = rounds.cut(nodes.select("node").distinct().withColumn("comp", F.col("node")))
     for _ in range(max_rounds):
-        # Each node takes the smallest label among itself and its neighbours.
-        offered = pairs.join(labels, pairs["v"] == labels["node"]).select(
-            pairs["u"].alias("node"), labels["comp"].alias("offer")
-        )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        step = labels.join(best, "node", "left").select(
-            "node",
-            F.col("comp").alias("old"),
-            F.least("comp", F.coalesce("offer", "comp")).alias("comp"),
-        )
-        # Pointer jumping: adopt the label of the node named by the label.
-        parent = step.select(F.col("node").alias("p"), F.col("comp").alias("pcomp"))
-        jumped = step.join(parent, step["comp"] == parent["p"], "left").select(
-            "node",
-            F.least("comp", F.coalesce("pcomp", "comp")).alias("comp"),
-        )
+        step = labels
+        for _ in range(STEPS_PER_ROUND):
+            step = _propagate_and_jump(pairs, step)
+        # Labels only decrease, so a round without any change is a fixed point.
         jumped = rounds.cut(
-            jumped.join(step.select("node", "old"), "node").withColumn(
+            step.join(labels.withColumnRenamed("comp", "old"), "node").withColumn(
                 "moved", F.col("comp") != F.col("old")
             ).drop("old")
         )
