@@ -88,6 +88,7 @@ def test_watermark_drops_rows_after_their_window_closed(spark, tmp_path):
     base = dt.datetime(2026, 2, 2, 10, 0, 0)
 
     def rows(times):
+        # Made-up flows for the test: one source, one destination, given start times.
         data = [(t.strftime("%Y-%m-%d %H:%M:%S"), "10.0.0.1", "10.0.0.2", 1, 2, "TCP", 100, 1, 1, 1,
                  "ACK", "normal") for t in times]
         return spark.createDataFrame(data, FLOW_SCHEMA)
