@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from flowsentinel.operators import detectors as det
 from flowsentinel.operators.enrich import enrich_flows
-from flowsentinel.streaming.sources import run_to_end
+from flowsentinel.streaming.sources import run_to_end, state_partitions
 
 
 @dataclass(frozen=True)
@@ -216,7 +216,8 @@ def run_stream_detector(flows: DataFrame, name: str, state_dir: str,
     """Consume the whole flow stream with detector ``name``; return its alerts."""
     spark = flows.sparkSession
     d = STREAM_DETECTORS[name]
-    run_to_end(start_stream_detector(flows, d, state_dir, summary_dir))
+    with state_partitions(spark):
+        run_to_end(start_stream_detector(flows, d, state_dir, summary_dir))
     return stream_alerts(spark, state_dir, name)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from flowsentinel.operators.enrich import enrich_flows
 from flowsentinel.schema import ENRICHED_COLUMNS
 from flowsentinel.sources.csv_lines import landed_lines, parse_flow_lines
-from flowsentinel.streaming.sources import run_to_end
+from flowsentinel.streaming.sources import run_to_end, state_partitions
 
 
 def start_enriched_flow_sink(flows: DataFrame, table_dir: str, checkpoint_dir: str,
@@ -64,12 +64,14 @@ def start_landed_file_ingest(landings: DataFrame, lines: DataFrame, table_dir: s
 
 def run_enriched_flow_sink(flows: DataFrame, table_dir: str, checkpoint_dir: str) -> DataFrame:
     """Consume the flow stream into the enriched table; return the table read back."""
-    run_to_end(start_enriched_flow_sink(flows, table_dir, checkpoint_dir))
+    with state_partitions(flows.sparkSession):
+        run_to_end(start_enriched_flow_sink(flows, table_dir, checkpoint_dir))
     return flows.sparkSession.read.parquet(table_dir).select(*ENRICHED_COLUMNS)
 
 
 def run_landed_file_ingest(landings: DataFrame, lines: DataFrame, table_dir: str,
                            checkpoint_dir: str) -> DataFrame:
     """Consume the landing stream into the flow table; return the table read back."""
-    run_to_end(start_landed_file_ingest(landings, lines, table_dir, checkpoint_dir))
+    with state_partitions(landings.sparkSession):
+        run_to_end(start_landed_file_ingest(landings, lines, table_dir, checkpoint_dir))
     return landings.sparkSession.read.parquet(table_dir).select(*ENRICHED_COLUMNS, "file_name")

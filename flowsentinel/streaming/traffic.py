@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowsentinel.functions.timestamps import parse_flow_time
 from flowsentinel.streaming.ingest import first_landings_stream, landed_flow_rows
-from flowsentinel.streaming.sources import run_to_end
+from flowsentinel.streaming.sources import run_to_end, state_partitions
 
 HOUR = "1 hour"
 
@@ -48,7 +48,8 @@ def start_sensor_hourly_volume(landings: DataFrame, lines: DataFrame, table_dir:
 
 def run_sensor_hourly_volume(landings: DataFrame, lines: DataFrame, table_dir: str,
                              checkpoint_dir: str) -> DataFrame:
-    run_to_end(start_sensor_hourly_volume(landings, lines, table_dir, checkpoint_dir))
+    with state_partitions(landings.sparkSession):
+        run_to_end(start_sensor_hourly_volume(landings, lines, table_dir, checkpoint_dir))
     return landings.sparkSession.read.parquet(table_dir)
 
 
@@ -84,5 +85,6 @@ def start_watermarked_traffic(flows: DataFrame, table_dir: str, checkpoint_dir:
 
 def run_watermarked_traffic(flows: DataFrame, table_dir: str, checkpoint_dir: str,
                             lateness: str = "2 hours") -> DataFrame:
-    run_to_end(start_watermarked_traffic(flows, table_dir, checkpoint_dir, lateness))
+    with state_partitions(flows.sparkSession):
+        run_to_end(start_watermarked_traffic(flows, table_dir, checkpoint_dir, lateness))
     return flows.sparkSession.read.parquet(table_dir)
