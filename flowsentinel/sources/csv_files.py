@@ -3,6 +3,11 @@
 The schema is applied by position (header names are ignored) and never
 inferred.  An empty field is NULL.  ``mode`` is Spark's read mode:
 PERMISSIVE (default) turns bad fields into NULL and keeps the row.
+
+Spark prunes CSV columns, so DROPMALFORMED and FAILFAST judge a line only
+by the columns a query reads: a short line passes a query that selects
+one of its present fields.  ``parse_flow_lines`` checks every line in full
+whatever is selected, and is the loader's strict mode for landed files.
 """
 
 from __future__ import annotations

@@ -72,3 +72,13 @@ def test_header_only_file(spark, tmp_path):
     path.write_text("timestamp,src_ip,dst_ip,src_port,dst_port,protocol,bytes_sent,"
                     "bytes_received,duration_ms,packets,flag,label\n")
     assert read_flow_csv(spark, str(path)).count() == 0
+
+
+def test_file_reader_strict_mode_drops_malformed_lines(spark, tmp_path):
+    path = tmp_path / "mixed.csv"
+    path.write_text("h\n" + "\n".join(LINES) + "\n")
+    permissive = read_flow_csv(spark, str(path)).count()
+    # Reading all twelve columns, so Spark checks every field of every line.
+    strict = read_flow_csv(spark, str(path), mode="DROPMALFORMED").collect()
+    assert permissive == len(LINES)
+    assert sorted(r.src_port for r in strict) == [1, 51234, 51235]
