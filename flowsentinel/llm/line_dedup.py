@@ -25,7 +25,7 @@ MAX_EDITS = 1
 # Lines shorter than this are only compared for equality.
 MIN_FUZZY_CHARS = 24
 # Letters whose counts' parities are compared before any text is: an edit changes at most two.
-PARITY_LETTERS = "etaoinshrdlucmgb"
+PARITY_LETTERS = "rdlucmgb"
 # A stored id list of up to this many rows (some 30 MB) is broadcast; a longer one is joined by shuffling.
 BROADCAST_ROWS = 1_000_000
 
@@ -73,11 +73,11 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     the column state is the rows where the distance rises and where it falls.
     """
     band, top = (1 << (2 * max_edits + 1)) - 1, 2 * max_edits
-    left, right = F.split(a, ""), F.split(b, "")
     last_full = F.length(a) - max_edits
 
     def step(state: Column, at: Column) -> Column:
-        rise, fall = state["rise"], state["fall"]
+        # The state carries the split texts, or they would be split again at each letter.
+        rise, fall, left, right = (state[c] for c in ("rise", "fall", "left", "right"))
         letter = F.get(right, at)
         same = F.lit(0)
         for k in range(2 * max_edits + 1):
@@ -108,13 +108,14 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
             return F.struct(
                 s["down"].bitwiseOR(F.bitwise_not(half.bitwiseOR(s["up"])).bitwiseAND(F.lit(band))).alias("rise"),
                 half.bitwiseAND(s["up"]).alias("fall"),
-                (s["edits"] + F.when(past < 0, edge).otherwise(follow)).alias("edits"))
+                (s["edits"] + F.when(past < 0, edge).otherwise(follow)).alias("edits"),
+                left.alias("left"), right.alias("right"))
 
         # Each inner transform names an intermediate result, so that it is computed once.
         return F.get(F.transform(F.transform(F.transform(F.array(packed), diagonal), across), down), F.lit(0))
 
     start = F.struct(F.lit(((1 << (max_edits + 1)) - 1) << max_edits).alias("rise"), F.lit(0).alias("fall"),
-                     F.lit(max_edits).alias("edits"))
+                     F.lit(max_edits).alias("edits"), F.split(a, "").alias("left"), F.split(b, "").alias("right"))
     return F.aggregate(F.sequence(F.lit(0), F.length(b) - 1), start, step)["edits"] <= max_edits
 
 
