@@ -4,7 +4,8 @@ The tokenizer's JSON is read where the job is defined and travels with the
 tasks, so executors need no copy of the file.  Many chunks are encoded in
 one call, with a special token between them.  A plain byte-level tokenizer
 whose ids follow its merge order is run by ``tiktoken``, which gives the
-same ids several times faster.
+same ids several times faster.  For a tokenizer that marks word ends, chunks
+that are a single plain word skip the text rules, which cannot change them.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ import numpy as np
 
 from flowsentinel.llm.text_chunks import ChunkEncoder
 
-CHUNKS_PER_CALL = 5_000
+CHUNKS_PER_CALL = 500
 # The split pattern of the library's byte-level pre-tokenizer.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Text rules under which a run of Latin letters is one lower-cased word.
+WORD_RULES = {"NFC", "Replace", "Lowercase"}
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -71,6 +75,34 @@ def _one_text_encoder(json_text: str, settings: dict) -> Callable[[str], np.ndar
         tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
 
+def _word_encoder(settings: dict) -> Callable[[list[str]], list[bytes]] | None:
+    """Encodes lower-case words many at a time, if the tokenizer splits texts into such words."""
+    suffix, parts = settings["model"]["end_of_word_suffix"], (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+    rules = {step["type"] for step in (settings["normalizer"] or {}).get("normalizers", [])}
+    if not suffix or rules != WORD_RULES or not parts or parts[0].get("pattern") != {"Regex": WORD_PATTERN}:
+        return None
+    from tokenizers import Tokenizer
+
+    split = {**parts[0], "pattern": {"Regex": r"\S+"}}
+    tokenizer = Tokenizer.from_str(json.dumps(
+        settings | {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": [split, *parts[1:]]}}))
+    closes = np.zeros(tokenizer.get_vocab_size(), bool)
+    closes[[i for token, i in settings["model"]["vocab"].items() if token.endswith(suffix)]] = True
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends, packed = (4 * np.flatnonzero(closes[ids]) + 4).tolist(), ids.tobytes()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
+
+    return encode_words
+
+
+def plain_word(chunk: str) -> str | None:
+    """The lower-cased word that ``chunk`` is, white space aside, if all its letters are ASCII or Latin-1."""
+    word = chunk.strip(" \t\n\r\v\f")
+    return word.lower() if word.isalpha() and (word.isascii() or max(word) < "\u0100") else None
+
+
 @functools.lru_cache(maxsize=2)
 def library_encoder(json_text: str) -> ChunkEncoder:
     """One encoder per worker process and tokenizer; it keeps what it has learned between tasks."""
@@ -82,7 +114,20 @@ def library_encoder(json_text: str) -> ChunkEncoder:
          if t["special"] and not (t["normalized"] or t["lstrip"] or t["rstrip"] or t["single_word"])),
         (None, None))
 
+    encode_words = _word_encoder(settings)
+
     def encode_chunks(chunks: list[str]) -> list[bytes]:
+        if not encode_words:
+            return encode_texts(chunks)
+        words = list(map(plain_word, chunks))
+        distinct, known = list({word for word in words if word}), {}
+        for at in range(0, len(distinct), CHUNKS_PER_CALL):
+            some = distinct[at:at + CHUNKS_PER_CALL]
+            known.update(zip(some, encode_words(some)))
+        rest = iter(encode_texts([chunk for chunk, word in zip(chunks, words) if not word]))
+        return [known[word] if word else next(rest) for word in words]
+
+    def encode_texts(chunks: list[str]) -> list[bytes]:
         out: list[bytes] = []
         for at in range(0, len(chunks), CHUNKS_PER_CALL):
             some = chunks[at:at + CHUNKS_PER_CALL]

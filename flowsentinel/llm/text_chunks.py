@@ -1,8 +1,8 @@
 """Cuts batches of texts into white-space-led chunks and encodes each distinct chunk once.
 
 A tokenizer's split pattern never lets a token reach from a non-space
-character into the white space behind it, so a text may be cut there and
-its chunks encoded apart.  Natural text repeats its words, so a worker
+character into the white space behind it, nor from a letter into a full stop
+or comma, so a text may be cut there and its chunks encoded apart.  Natural text repeats its words, so a worker
 that remembers chunks encodes a few percent of them and copies the rest.
 """
 
@@ -20,6 +20,10 @@ REMEMBERED_CHUNKS = 400_000
 
 _ASCII_SPACE = np.zeros(256, dtype=bool)
 _ASCII_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_ASCII_LETTER = np.zeros(256, dtype=bool)
+_ASCII_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_STOP = np.zeros(256, dtype=bool)
+_STOP[list(b".,;:!?")] = True
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
@@ -34,7 +38,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """Positions of ASCII white space right behind a character that isn't white space.
+    """Positions of ASCII white space behind other characters, and of marks behind ASCII letters.
 
     Behind the few multi-byte characters that may be white space no cut is
     made; a longer chunk encodes to the same ids.
@@ -48,7 +52,8 @@ def _cuts(data: np.ndarray) -> np.ndarray:
         | ((third == 0xE2) & ((second == 0x80) | (second == 0x81)))
         | ((third == 0xE3) & (second == 0x80))
     )
-    return cuts[~unsure]
+    marks = np.flatnonzero(_ASCII_LETTER[data[:-1]] & _STOP[data[1:]]) + 1
+    return np.concatenate((cuts[~unsure], marks))
 
 
 def chunked(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
