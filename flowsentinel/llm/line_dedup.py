@@ -29,6 +29,9 @@ PARITY_LETTERS = "rdlucmgb"
 # A stored id list of up to this many rows (some 30 MB) is broadcast; a longer one is joined by shuffling.
 BROADCAST_ROWS = 1_000_000
 
+# Stretches of a line that are sought, near their place, in the other before the distance is computed.
+STRETCHES = 8
+
 LINE = ["hash", "size"]
 
 
@@ -74,16 +77,18 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     """
     band, top = (1 << (2 * max_edits + 1)) - 1, 2 * max_edits
     last_full = F.length(a) - max_edits
-
-    def step(state: Column, at: Column) -> Column:
-        # The state carries the split texts, or they would be split again at each letter.
-        rise, fall, left, right = (state[c] for c in ("rise", "fall", "left", "right"))
-        letter = F.get(right, at)
+    letters, others = F.split(a, ""), F.split(b, "")
+    # Beside each letter of ``b``, the letters of ``a`` that the band pairs it with.
+    facing = [F.concat(F.array_repeat(F.lit(""), -shift), letters) if shift < 0 else F.slice(letters, shift + 1, F.length(a))
+              for shift in range(-max_edits, max_edits + 1)]
+    columns = F.slice(F.arrays_zip(F.sequence(F.lit(0), F.length(b) - 1), F.slice(others, 1, F.length(b)), *facing),
+                      1, F.length(b))
+
+    def step(state: Column, column: Column) -> Column:
+        rise, fall, at, letter = state["rise"], state["fall"], column["0"], column["1"]
         same = F.lit(0)
         for k in range(2 * max_edits + 1):
-            row = at + (k - max_edits)
-            hit = (row >= 0) & F.coalesce(F.get(left, F.greatest(row, F.lit(0))) == letter, F.lit(False))
-            same = same + F.when(hit, 1 << k).otherwise(0)
+            same = same + F.when(column[str(k + 2)] == letter, 1 << k).otherwise(0)
         packed = F.struct(rise.alias("rise"), fall.alias("fall"), state["edits"].alias("edits"), same.alias("same"))
 
         def diagonal(s: Column) -> Column:
@@ -108,15 +113,24 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
             return F.struct(
                 s["down"].bitwiseOR(F.bitwise_not(half.bitwiseOR(s["up"])).bitwiseAND(F.lit(band))).alias("rise"),
                 half.bitwiseAND(s["up"]).alias("fall"),
-                (s["edits"] + F.when(past < 0, edge).otherwise(follow)).alias("edits"),
-                left.alias("left"), right.alias("right"))
+                (s["edits"] + F.when(past < 0, edge).otherwise(follow)).alias("edits"))
 
         # Each inner transform names an intermediate result, so that it is computed once.
         return F.get(F.transform(F.transform(F.transform(F.array(packed), diagonal), across), down), F.lit(0))
 
     start = F.struct(F.lit(((1 << (max_edits + 1)) - 1) << max_edits).alias("rise"), F.lit(0).alias("fall"),
-                     F.lit(max_edits).alias("edits"), F.split(a, "").alias("left"), F.split(b, "").alias("right"))
-    return F.aggregate(F.sequence(F.lit(0), F.length(b) - 1), start, step)["edits"] <= max_edits
+                     F.lit(max_edits).alias("edits"))
+    return F.aggregate(columns, start, step)["edits"] <= max_edits
+
+
+def may_be_within(a: Column, b: Column, max_edits: int) -> Column:
+    """Whether all but ``max_edits`` stretches of ``a`` occur in ``b`` near their place, as they must."""
+    missing = F.lit(0)
+    for number in range(STRETCHES):
+        start, width = _segment(F.length(a), number, STRETCHES)
+        around = F.substring(b, F.greatest(start - max_edits, F.lit(1)), width + 2 * max_edits)
+        missing = missing + (~F.contains(around, F.substring(a, start, width))).cast("int")
+    return missing <= max_edits
 
 
 def _small(ids: DataFrame) -> DataFrame:
@@ -142,7 +156,8 @@ def _near_lines(lines: DataFrame, distinct: DataFrame, max_edits: int) -> DataFr
     texts = materialize(lines.select(*LINE, "line").join(_small(wanted), LINE).dropDuplicates(LINE), "line-texts")
     other = texts.select(F.col("hash").alias("other_hash"), F.col("size").alias("other_size"), F.col("line").alias("other"))
     near = (pairs.join(texts, LINE).join(other, ["other_hash", "other_size"])
-            .where(within_edits(F.col("line"), F.col("other"), max_edits)))
+            .where(F.when(may_be_within(F.col("line"), F.col("other"), max_edits),
+                          within_edits(F.col("line"), F.col("other"), max_edits)).otherwise(False)))
     later = F.col("first") > F.col("other_first")
     return near.select(F.when(later, F.col("hash")).otherwise(F.col("other_hash")).alias("hash"),
                        F.when(later, F.col("size")).otherwise(F.col("other_size")).alias("size")).distinct()
