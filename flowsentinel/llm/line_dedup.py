@@ -169,7 +169,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     own, sought = _keys(max_edits)
     parity = F.lit(0)
     for bit, letter in enumerate(PARITY_LETTERS):
-        odd = F.length(F.replace("line", F.lit(letter), F.lit(""))).bitwiseAND(F.lit(1))
+        odd = (F.col("size") - F.length(F.replace("line", F.lit(letter), F.lit("")))).bitwiseAND(F.lit(1))
         parity = parity + F.shiftleft(odd, bit)
     keys = [k.alias(f"k{i}") for i, k in enumerate([*own, *sought])]
     # Plain long columns keep the aggregate free of arrays; equal lines have equal keys.
