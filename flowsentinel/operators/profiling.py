@@ -20,10 +20,12 @@ NUMERIC_METRICS = ("count", "mean", "stddev", "min", "max")
 
 
 def _pct(part: Column, total: Column, digits: int = 2) -> Column:
-    """part / total x 100 rounded half up; 0 when the total is 0."""
-    return F.when(total == 0, F.lit(0.0)).otherwise(
-        F.round(part.cast("double") / total.cast("double") * 100.0, digits)
-    )
+    """part / total x 100 rounded half up; 0 when the total is 0.
+
+    Decimals keep a share that ends in a 5 from falling just below it.
+    """
+    share = part.cast("decimal(20,0)") * 100 / total.cast("decimal(20,0)")
+    return F.when(total == 0, F.lit(0.0)).otherwise(F.round(share, digits).cast("double"))
 
 
 def profile_labels(flows: DataFrame) -> DataFrame:

@@ -77,8 +77,11 @@ def landed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def field_count(line: Column) -> Column:
-    """Number of comma-separated fields, commas inside double quotes not counting."""
-    unquoted = F.regexp_replace(line, r'"[^"]*"', "")
+    """Number of comma-separated fields, commas inside quoted fields not counting.
+
+    Only a quote at the start of a field opens a quoted field.
+    """
+    unquoted = F.regexp_replace(line, r'(^|,)\s*"[^"]*"', "$1")
     return F.size(F.split(unquoted, ",", -1))
 
 

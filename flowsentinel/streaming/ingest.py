@@ -66,7 +66,8 @@ def run_enriched_flow_sink(flows: DataFrame, table_dir: str, checkpoint_dir: str
     """Consume the flow stream into the enriched table; return the table read back."""
     with state_partitions(flows.sparkSession):
         run_to_end(start_enriched_flow_sink(flows, table_dir, checkpoint_dir))
-    return flows.sparkSession.read.parquet(table_dir).select(*ENRICHED_COLUMNS)
+    schema = enrich_flows(flows).select(*ENRICHED_COLUMNS).schema
+    return flows.sparkSession.read.schema(schema).parquet(table_dir).select(*ENRICHED_COLUMNS)
 
 
 def run_landed_file_ingest(landings: DataFrame, lines: DataFrame, table_dir: str,
@@ -74,4 +75,5 @@ def run_landed_file_ingest(landings: DataFrame, lines: DataFrame, table_dir: str
     """Consume the landing stream into the flow table; return the table read back."""
     with state_partitions(landings.sparkSession):
         run_to_end(start_landed_file_ingest(landings, lines, table_dir, checkpoint_dir))
-    return landings.sparkSession.read.parquet(table_dir).select(*ENRICHED_COLUMNS, "file_name")
+    rows = enrich_flows(landed_flow_rows(landings, lines)).select(*ENRICHED_COLUMNS, "file_name")
+    return landings.sparkSession.read.schema(rows.schema).parquet(table_dir).select(*rows.columns)

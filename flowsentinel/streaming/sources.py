@@ -15,16 +15,21 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema=None,
                  files_per_batch: int | None = None) -> DataFrame:
     """Table ``name`` of ``folder`` read as a stream of its Parquet files.
 
-    New files matching the table's name that appear in the folder later
-    are picked up by the running query.
+    A table stored as a folder is streamed from there, whatever its part
+    files are called; else the folder is watched for files with the table's
+    name.  Files that appear later are picked up by the running query.
     """
+    table = f"{folder.rstrip('/')}/{name}.parquet"
     if schema is None:
-        schema = FLOW_SCHEMA if name == "flow_log" else spark.read.parquet(
-            f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+        schema = FLOW_SCHEMA if name == "flow_log" else spark.read.parquet(table).schema
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(path) and store.getFileStatus(path).isDirectory():
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def run_to_end(query: StreamingQuery) -> None:
