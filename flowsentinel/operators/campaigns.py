@@ -28,7 +28,7 @@ def host_graph_components(flows: DataFrame) -> DataFrame:
 
 def scanner_reach_hops(enriched: DataFrame, max_hops: int = 3) -> DataFrame:
     """Per address reachable from a flagged scanner: fewest hops and number of scanners."""
-    seeds = det.detect_port_scan(enriched, ordered=False).where(
+    seeds = det.detect_port_scan(enriched, ordered=False, one_pass=True).where(
         F.col("src_ip").isNotNull()
     ).select(F.col("src_ip").alias("node"))
     return reach_within_hops(seeds, _address_edges(enriched), max_hops).select(
@@ -44,7 +44,7 @@ def scan_campaigns(enriched: DataFrame) -> DataFrame:
     alert rows of those sources.
     """
     spec = det.spec("port_scan", "window_start")
-    alerts = det.detect_port_scan(enriched, time_key="window_start", ordered=False).select(
+    alerts = det.detect_port_scan(enriched, time_key="window_start", ordered=False, one_pass=True).select(
         "src_ip", "window_start"
     ).where(F.col("src_ip").isNotNull())
     rows = det.detector_rows(enriched, spec)

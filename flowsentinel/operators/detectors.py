@@ -8,9 +8,12 @@ Plan shape per detector: one scan, a projection, a partial aggregate,
 then the shuffles of an exact distinct count.  The first shuffle of a
 distinct count is keyed by the group keys *and* the counted column, so a
 flooded destination (a hot key by definition) still spreads over many
-tasks.  The label is ``mode(label, deterministic=True)`` - the most
-frequent non-NULL label, lowest value on ties - so the result never
-depends on row order.
+tasks.  An alert's label is the most frequent non-NULL label of its rows,
+lowest value on ties, so it never depends on row order.  Few groups become
+alerts, so labels are counted for those alone, in a second scan of the keys
+and labels.  ``one_pass=True`` takes every group's label in the first scan
+instead: for inputs that are costly to read again, and for callers that only
+count alerts (Spark then leaves the label out).
 
 Time keys
     ``hour``          hour of day, pooled over all days (the default)
@@ -22,6 +25,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -150,6 +155,21 @@ def group_measures(
     return rows.groupBy(*detector.keys).agg(*aggs, *(extra or []))
 
 
+def label_mode(counts: DataFrame, keys: list[str], count_col: str = "n") -> DataFrame:
+    """keys and the label with the most rows among (keys, label, count) rows; ties to the smallest."""
+    per_label = counts.groupBy(*keys, "label").agg(F.sum(count_col).alias("_n"))
+    rank = F.when(F.col("label").isNotNull(), F.struct((-F.col("_n")).alias("k"), F.col("label")))
+    return per_label.groupBy(*keys).agg(F.min_by("label", rank).alias("label"))
+
+
+def with_labels(alerts: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``alerts`` plus the most frequent label among the ``rows`` of each."""
+    keyed = rows.select(*[F.col(k).alias(f"_{k}") for k in keys], "label")
+    same = reduce(and_, [F.col(f"_{k}").eqNullSafe(F.col(k)) for k in keys])
+    counts = keyed.join(alerts, same).groupBy(*alerts.columns, "label").agg(F.count(F.lit(1)).alias("n"))
+    return label_mode(counts, alerts.columns)
+
+
 def condition(name: str, **thresholds) -> Column:
     """The default (or given) alert condition of the detector ``name``."""
     builders = {
@@ -183,10 +203,14 @@ def exfiltration_condition(
     return (F.col("total_bytes_sent") > min_bytes) & (F.col("avg_ratio_bytes") > min_ratio)
 
 
-def _alerts(groups: DataFrame, detector: DetectorSpec, condition: Column,
-            ordered: bool = True) -> DataFrame:
+def _alerts(enriched: DataFrame, detector: DetectorSpec, condition: Column,
+            ordered: bool, one_pass: bool) -> DataFrame:
     # Sort only the few groups over the threshold; keys break ties (NULL first).
-    alerts = groups.where(condition)
+    if one_pass or "label" not in enriched.columns:
+        alerts = group_measures(enriched, detector).where(condition)
+    else:
+        alerts = with_labels(group_measures(enriched.drop("label"), detector).where(condition),
+                             detector_rows(enriched, detector), detector.keys)
     if not ordered:
         return alerts
     order = [F.col(detector.severity).desc()] + [F.col(k).asc_nulls_first() for k in detector.keys]
@@ -195,11 +219,11 @@ def _alerts(groups: DataFrame, detector: DetectorSpec, condition: Column,
 
 def detect_port_scan(
     enriched: DataFrame, min_ports: int = PORT_SCAN_MIN_PORTS, time_key: str = "hour",
-    ordered: bool = True,
+    ordered: bool = True, one_pass: bool = False,
 ) -> DataFrame:
     """Sources touching more than ``min_ports`` distinct ports in one time bucket."""
     det = spec("port_scan", time_key)
-    return _alerts(group_measures(enriched, det), det, port_scan_condition(min_ports), ordered)
+    return _alerts(enriched, det, port_scan_condition(min_ports), ordered, one_pass)
 
 
 def detect_ddos(
@@ -209,11 +233,11 @@ def detect_ddos(
     reply_bytes: int = DDOS_REPLY_BYTES,
     time_key: str = "hour",
     ordered: bool = True,
+    one_pass: bool = False,
 ) -> DataFrame:
     """Destinations flooded off-hours by many sources with no reply at all."""
     det = spec("ddos", time_key)
-    return _alerts(group_measures(enriched, det), det,
-                   ddos_condition(min_sources, min_bytes, reply_bytes), ordered)
+    return _alerts(enriched, det, ddos_condition(min_sources, min_bytes, reply_bytes), ordered, one_pass)
 
 
 def detect_exfiltration(
@@ -222,29 +246,33 @@ def detect_exfiltration(
     min_ratio: float = EXFIL_MIN_RATIO,
     time_key: str | None = None,
     ordered: bool = True,
+    one_pass: bool = False,
 ) -> DataFrame:
     """Internal sources sending large, lopsided volumes off-hours to one destination."""
     det = spec("exfiltration", time_key)
-    return _alerts(group_measures(enriched, det), det,
-                   exfiltration_condition(min_bytes, min_ratio), ordered)
+    return _alerts(enriched, det, exfiltration_condition(min_bytes, min_ratio), ordered, one_pass)
 
 
-def detect_each(enriched: DataFrame, ordered: bool = True) -> dict[str, DataFrame]:
+def detect_each(enriched: DataFrame, ordered: bool = True, one_pass: bool = False) -> dict[str, DataFrame]:
     """The three alert tables at default thresholds, keyed by detector name.
 
     ``ordered=False`` skips the final sort, for alert tables that only feed
     joins, counts or top-k selections.
     """
     return {
-        "port_scan": detect_port_scan(enriched, ordered=ordered),
-        "ddos": detect_ddos(enriched, ordered=ordered),
-        "exfiltration": detect_exfiltration(enriched, ordered=ordered),
+        "port_scan": detect_port_scan(enriched, ordered=ordered, one_pass=one_pass),
+        "ddos": detect_ddos(enriched, ordered=ordered, one_pass=one_pass),
+        "exfiltration": detect_exfiltration(enriched, ordered=ordered, one_pass=one_pass),
     }
 
 
 def detect_all(enriched: DataFrame, alerts: dict[str, DataFrame] | None = None) -> DataFrame:
     """All alerts in one table tagged by ``detector``; missing columns are NULL."""
-    alerts = alerts or detect_each(enriched)
+    return tag_alerts(alerts or detect_each(enriched))
+
+
+def tag_alerts(alerts: dict[str, DataFrame]) -> DataFrame:
+    """The alert tables as one, tagged by ``detector``; missing columns are NULL."""
     tagged = None
     for name in DETECTOR_NAMES:
         part = alerts[name].withColumn("detector", F.lit(name))

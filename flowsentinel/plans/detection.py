@@ -118,7 +118,8 @@ def all_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert groups per detector, zeros included."""
-    return det.detection_summary(det.detect_each(enriched_flow_log(spark, folder), ordered=False))
+    return det.detection_summary(
+        det.detect_each(enriched_flow_log(spark, folder), ordered=False, one_pass=True))
 
 
 def strongest_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsentinel.plans.detection import (
@@ -68,14 +70,14 @@ def _landings(spark: SparkSession, folder: str) -> DataFrame:
 def landed_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Landed CSV files ingested as they land, once per file name, enriched."""
     base = scratch_path(spark, "ingest")
-    return run_landed_file_ingest(_landings(spark, folder), load_flow_lines(spark, folder),
+    return run_landed_file_ingest(_landings(spark, folder), partial(load_flow_lines, folder=folder),
                                   f"{base}/table", f"{base}/checkpoint")
 
 
 def sensor_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Flows and bytes per sensor and traffic hour, maintained as files land."""
     base = scratch_path(spark, "sensor-hourly")
-    return run_sensor_hourly_volume(_landings(spark, folder), load_flow_lines(spark, folder),
+    return run_sensor_hourly_volume(_landings(spark, folder), partial(load_flow_lines, folder=folder),
                                     f"{base}/table", f"{base}/checkpoint")
 
 

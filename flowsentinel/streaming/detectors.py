@@ -1,18 +1,12 @@
 """Exact streaming detectors over event-time windows.
 
 Spark cannot count distinct values in a streaming aggregation, so each
-detector keeps state at a finer grain that includes the counted column
-(for example (window, src_ip, dst_port, label)).  The state key then
-spreads a flood's many sources over all state partitions instead of
-piling them into one set.  No watermark is set, so no flow is ever
-dropped for arriving late; the price is state that grows with the number
-of distinct grain keys.
-
-Each micro-batch emits the updated grain rows (update mode) and writes
-them to ``<state>/log/day=D/batch_id=N`` with dynamic partition
-overwrite, which makes a replayed batch idempotent.  The alerts are a
-batch query over the log: the newest row per grain key, then the
-detector's measures and thresholds.
+micro-batch is summed at a finer grain that includes the counted column
+(for example (window, src_ip, dst_port, label)) and the sums are stored in
+``<state>/log/day=D/batch_id=N``.  A batch that runs again after a stop
+replaces its own sums.  The alerts are a batch query over the log, which
+adds the sums up and applies the detector's thresholds.  Nothing is kept in
+streaming state, and no flow is dropped for arriving late.
 
 An optional summary folder keeps one row per detector with its current
 alert count.  After each batch only the days that batch touched are
@@ -28,10 +22,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowsentinel.operators import detectors as det
 from flowsentinel.operators.enrich import enrich_flows
-from flowsentinel.streaming.sources import run_to_end, state_partitions
+from flowsentinel.schema import FLOW_SCHEMA
+from flowsentinel.streaming.sources import create_table, run_to_end, write_batch
 
 
 @dataclass(frozen=True)
@@ -91,6 +87,8 @@ EXFILTRATION = StreamDetector(
      "label"),
 )
 
+SUMMARY_SCHEMA = "cases_detected bigint, anomaly_type string"
+
 STREAM_DETECTORS = {d.name: d for d in (PORT_SCAN, DDOS, EXFILTRATION)}
 
 
@@ -109,44 +107,26 @@ def grain_rows(flows: DataFrame, d: StreamDetector) -> DataFrame:
     return rows.withColumn("night", F.to_date("timestamp"))
 
 
-def grain_aggregate(flows: DataFrame, d: StreamDetector) -> DataFrame:
-    """The streaming aggregation the detector keeps as state."""
-    return grain_rows(flows, d).groupBy(*d.grain).agg(*d.grain_measures())
-
+def grain_sums(rows: DataFrame, d: StreamDetector) -> DataFrame:
+    """One row of sums per grain key and day, as the log stores them."""
+    return rows.groupBy(*d.grain).agg(*d.grain_measures()).withColumn("day", _day(d))
 
-def _latest(log: DataFrame, d: StreamDetector) -> DataFrame:
-    """The newest emitted row of every grain key in the update log."""
-    values = [c for c in log.columns if c not in (*d.grain, "batch_id", "day")]
-    latest = log.groupBy(*d.grain).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    )
-    return latest.select(*d.grain, "_v.*")
 
+def log_schema(spark: SparkSession, d: StreamDetector) -> StructType:
+    sums = grain_sums(grain_rows(spark.createDataFrame([], FLOW_SCHEMA), d), d)
+    return sums.withColumn("batch_id", F.lit(0).cast("bigint")).schema
 
-def label_mode(counts: DataFrame, keys: list[str], count_col: str = "n") -> DataFrame:
-    """keys and the label with the most rows among (keys, label, count) rows; ties to the smallest."""
-    per_label = counts.where(F.col("label").isNotNull()).groupBy(*keys, "label").agg(
-        F.sum(count_col).alias("_n")
-    )
-    return per_label.groupBy(*keys).agg(
-        F.min_by("label", F.struct((-F.col("_n")).alias("k"), F.col("label"))).alias("label")
-    )
 
+def read_log(spark: SparkSession, state_dir: str, d: StreamDetector) -> DataFrame:
+    """Everything the detector has stored so far, one set of sums per batch."""
+    return spark.read.schema(log_schema(spark, d)).parquet(f"{state_dir}/log")
 
-def alerts_from_log(spark: SparkSession, log_path: str, d: StreamDetector,
-                    days: DataFrame | None = None) -> DataFrame:
-    """The detector's alerts over everything the stream has consumed so far.
 
-    With ``days`` (a ``day`` column) only those days of the log are read;
-    the semi-join on the partition column prunes the other day folders.
-    """
-    log = spark.read.parquet(log_path)
-    if days is not None:
-        log = log.join(days, "day", "left_semi")
-    latest = _latest(log, d)
+def alerts_from_log(log: DataFrame, d: StreamDetector) -> DataFrame:
+    """The detector's alerts over the flows summed in ``log``."""
     keys = _final_keys(d)
-    groups = latest.groupBy(*keys).agg(*d.final_measures())
-    labels = label_mode(latest, keys)
+    groups = log.groupBy(*keys).agg(*d.final_measures())
+    labels = det.label_mode(log, keys)
     on = [groups[k].eqNullSafe(labels[k]) for k in keys]
     cond = on[0]
     for c in on[1:]:
@@ -155,16 +135,16 @@ def alerts_from_log(spark: SparkSession, log_path: str, d: StreamDetector,
     return joined.where(d.condition()).select(*d.columns)
 
 
-def _day(d: StreamDetector):
+def _day(d: StreamDetector) -> Column:
     return F.to_date(F.col(d.time_key))
 
 
 def _refresh_summary(spark: SparkSession, state_dir: str, summary_dir: str,
                      d: StreamDetector, batch_id: int) -> None:
-    log_path = f"{state_dir}/log"
-    touched = spark.read.parquet(log_path).where(F.col("batch_id") == batch_id).select(
-        "day").distinct()
-    alerts = alerts_from_log(spark, log_path, d, touched)
+    log = read_log(spark, state_dir, d)
+    touched = log.where(F.col("batch_id") == batch_id).select("day").distinct()
+    # The semi-join on the partition column prunes the other day folders.
+    alerts = alerts_from_log(log.join(touched, "day", "left_semi"), d)
     per_day = alerts.groupBy(_day(d).alias("day")).agg(F.count(F.lit(1)).alias("alerts"))
     counts = touched.join(per_day, "day", "left").select(
         F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts"), "day")
@@ -174,7 +154,7 @@ def _refresh_summary(spark: SparkSession, state_dir: str, summary_dir: str,
         .partitionBy("day")
         .parquet(f"{state_dir}/day_counts")
     )
-    total = spark.read.parquet(f"{state_dir}/day_counts").agg(
+    total = spark.read.schema("alerts bigint, day date").parquet(f"{state_dir}/day_counts").agg(
         F.coalesce(F.sum("alerts"), F.lit(0)).cast("bigint").alias("cases_detected"))
     total.write.mode("overwrite").parquet(f"{summary_dir}/anomaly_type={d.name}")
 
@@ -187,24 +167,19 @@ def start_stream_detector(flows: DataFrame, d: StreamDetector, state_dir: str,
     under the given folders; restarting with the same folders resumes.
     """
     spark = flows.sparkSession
-    log_path = f"{state_dir}/log"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumns({"day": _day(d), "batch_id": F.lit(batch_id)})
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "batch_id")
-            .parquet(log_path)
-        )
+    create_table(spark, log_schema(spark, d), f"{state_dir}/log", "day", "batch_id")
+    if summary_dir is not None:
+        create_table(spark, SUMMARY_SCHEMA, summary_dir, "anomaly_type")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(grain_sums(batch, d), f"{state_dir}/log", batch_id, "day")
         if summary_dir is not None:
             _refresh_summary(spark, state_dir, summary_dir, d, batch_id)
 
     writer = (
-        grain_aggregate(flows, d)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .foreachBatch(write_batch)
+        grain_rows(flows, d)
+        .writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
+        .foreachBatch(store)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -214,39 +189,20 @@ def start_stream_detector(flows: DataFrame, d: StreamDetector, state_dir: str,
 def run_stream_detector(flows: DataFrame, name: str, state_dir: str,
                         summary_dir: str | None = None) -> DataFrame:
     """Consume the whole flow stream with detector ``name``; return its alerts."""
-    spark = flows.sparkSession
-    d = STREAM_DETECTORS[name]
-    with state_partitions(spark):
-        run_to_end(start_stream_detector(flows, d, state_dir, summary_dir))
-    return stream_alerts(spark, state_dir, name)
+    run_to_end(start_stream_detector(flows, STREAM_DETECTORS[name], state_dir, summary_dir))
+    return stream_alerts(flows.sparkSession, state_dir, name)
 
 
 def stream_alerts(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
     """Current alerts of the streaming detector ``name`` kept under ``state_dir``."""
     d = STREAM_DETECTORS[name]
-    try:
-        return alerts_from_log(spark, f"{state_dir}/log", d)
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
-            raise
-        return spark.createDataFrame([], _alert_schema(d))
-
-
-def _alert_schema(d: StreamDetector) -> str:
-    types = {"src_ip": "string", "dst_ip": "string", "window_start": "timestamp", "night": "date",
-             "avg_bytes_sent": "double", "avg_ratio_bytes": "double", "label": "string"}
-    return ", ".join(f"{c} {types.get(c, 'bigint')}" for c in d.columns)
+    return alerts_from_log(read_log(spark, state_dir, d), d)
 
 
 def detection_summary(spark: SparkSession, summary_dir: str) -> DataFrame:
     """The live summary: one row per detector, 0 where it has no alerts yet."""
     names = spark.createDataFrame([(n,) for n in det.DETECTOR_NAMES], "anomaly_type string")
-    try:
-        counts = spark.read.schema("cases_detected bigint, anomaly_type string").parquet(summary_dir)
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-        counts = spark.createDataFrame([], "cases_detected bigint, anomaly_type string")
+    counts = spark.read.schema(SUMMARY_SCHEMA).parquet(summary_dir)
     return names.join(counts, "anomaly_type", "left").select(
         "anomaly_type", F.coalesce("cases_detected", F.lit(0)).cast("bigint").alias("cases_detected")
     )

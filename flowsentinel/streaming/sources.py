@@ -1,4 +1,4 @@
-"""Streaming sources over Parquet tables and a helper to run a stream to the end."""
+"""Streaming sources over Parquet tables, and helpers to run streams and store their batches."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowsentinel.schema import FLOW_SCHEMA
@@ -39,9 +40,25 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def create_table(spark: SparkSession, schema, path: str, *partitions: str) -> None:
+    """Make the Parquet table at ``path`` readable before its first row; existing rows stay."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*partitions).parquet(path)
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    """Store a micro-batch's rows under its id; the same batch run again replaces them."""
+    (
+        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions, "batch_id")
+        .parquet(path)
+    )
+
+
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
-    """Run a stream with ``partitions`` state partitions (default: the cluster's cores).
+def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Run a stateful stream with ``partitions`` state partitions.
 
     Stateful streaming operators take their partition count from
     ``spark.sql.shuffle.partitions`` when a query first starts and keep it
@@ -49,7 +66,6 @@ def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iter
     setting is restored when the block ends, so use it around a stream
     that runs to its end.
     """
-    partitions = partitions or spark.sparkContext.defaultParallelism
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:

@@ -2,55 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from flowsentinel.functions.timestamps import parse_flow_time
-from flowsentinel.streaming.ingest import first_landings_stream, landed_flow_rows
-from flowsentinel.streaming.sources import run_to_end, state_partitions
+from flowsentinel.streaming.ingest import start_landing_batches
+from flowsentinel.streaming.sources import create_table, run_to_end, state_partitions, write_batch
 
 HOUR = "1 hour"
+# The state holds one row per open hour, so a few partitions serve any input.
+WINDOW_STATE_PARTITIONS = 8
+VOLUME_SCHEMA = ("sensor string, window_start timestamp, flows bigint, total_bytes_sent bigint, "
+                 "batch_id bigint")
 
 
-def sensor_hourly_volume(landings: DataFrame, lines: DataFrame) -> DataFrame:
-    """Streaming aggregate: flows and bytes per (sensor, traffic hour) of landed files.
-
-    No watermark: a file that lands days late still adds to its hours.
-    The state holds one row per (sensor, hour) plus the names already seen.
-    """
-    rows = landed_flow_rows(first_landings_stream(landings), lines)
-    rows = rows.withColumn("ts", parse_flow_time(F.col("timestamp"))).where(F.col("ts").isNotNull())
-    return rows.groupBy("sensor", F.window("ts", HOUR).start.alias("window_start")).agg(
+def sensor_hourly_volume(rows: DataFrame) -> DataFrame:
+    """Flows and bytes per (sensor, traffic hour) of landed rows with a known time."""
+    timed = rows.withColumn("ts", parse_flow_time(F.col("timestamp"))).where(F.col("ts").isNotNull())
+    return timed.groupBy("sensor", F.date_trunc("hour", "ts").alias("window_start")).agg(
         F.count(F.lit(1)).alias("flows"), F.sum("bytes_sent").alias("total_bytes_sent")
     )
 
 
-def start_sensor_hourly_volume(landings: DataFrame, lines: DataFrame, table_dir: str,
-                               checkpoint_dir: str, available_now: bool = True):
-    """Keep the per-sensor hourly table current: each batch rewrites it whole.
+def start_sensor_hourly_volume(landings: DataFrame, read_lines: Callable[[SparkSession], DataFrame],
+                               table_dir: str, checkpoint_dir: str,
+                               available_now: bool = True) -> StreamingQuery:
+    """Add each batch's sums per sensor and hour to ``table_dir``.
 
-    The result has one row per sensor and hour, small enough that the
-    complete output mode is the simplest exactly-once sink.
+    Nothing is kept in streaming state: a file that lands days late adds
+    another row for its hours, and reading the table adds the rows up.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+    create_table(landings.sparkSession, VOLUME_SCHEMA, table_dir, "batch_id")
 
-    writer = (
-        sensor_hourly_volume(landings, lines)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write)
+    def write(rows: DataFrame, batch_id: int) -> None:
+        write_batch(sensor_hourly_volume(rows), table_dir, batch_id)
+
+    return start_landing_batches(landings, read_lines, checkpoint_dir, write, available_now)
+
+
+def read_sensor_hourly_volume(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per sensor and traffic hour over all files landed so far."""
+    return spark.read.schema(VOLUME_SCHEMA).parquet(table_dir).groupBy("sensor", "window_start").agg(
+        F.sum("flows").alias("flows"), F.sum("total_bytes_sent").alias("total_bytes_sent")
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
 
 
-def run_sensor_hourly_volume(landings: DataFrame, lines: DataFrame, table_dir: str,
-                             checkpoint_dir: str) -> DataFrame:
-    with state_partitions(landings.sparkSession):
-        run_to_end(start_sensor_hourly_volume(landings, lines, table_dir, checkpoint_dir))
-    return landings.sparkSession.read.parquet(table_dir)
+def run_sensor_hourly_volume(landings: DataFrame, read_lines: Callable[[SparkSession], DataFrame],
+                             table_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Consume the landing stream; return the volumes read back."""
+    run_to_end(start_sensor_hourly_volume(landings, read_lines, table_dir, checkpoint_dir))
+    return read_sensor_hourly_volume(landings.sparkSession, table_dir)
 
 
 def watermarked_traffic(flows: DataFrame, lateness: str = "2 hours") -> DataFrame:
@@ -85,6 +89,6 @@ def start_watermarked_traffic(flows: DataFrame, table_dir: str, checkpoint_dir:
 
 def run_watermarked_traffic(flows: DataFrame, table_dir: str, checkpoint_dir: str,
                             lateness: str = "2 hours") -> DataFrame:
-    with state_partitions(flows.sparkSession):
+    with state_partitions(flows.sparkSession, WINDOW_STATE_PARTITIONS):
         run_to_end(start_watermarked_traffic(flows, table_dir, checkpoint_dir, lateness))
     return flows.sparkSession.read.parquet(table_dir)

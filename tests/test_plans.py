@@ -1,5 +1,7 @@
 """Physical plans: no Python evaluation, pruned scans, skew-spreading distinct counts."""
 
+import re
+
 from flowsentinel.operators import detectors as det
 from flowsentinel.plans import detection, reports
 from flowsentinel.plans.common import enriched_flow_log
@@ -18,7 +20,10 @@ def test_detectors_stay_in_the_jvm(spark, sf_small):
 
 def test_port_scan_reads_only_needed_columns(spark, sf_small):
     plan = _plan(detection.port_scan_alerts(spark, sf_small))
-    assert "ReadSchema: struct<timestamp:string,src_ip:string,dst_port:int,bytes_sent:bigint,label:string>" in plan
+    # One scan finds the alerts, the other the labels of their rows.
+    assert sorted(re.findall("ReadSchema: (.*)", plan)) == [
+        "struct<timestamp:string,src_ip:string,dst_port:int,bytes_sent:bigint>",
+        "struct<timestamp:string,src_ip:string,label:string>"]
 
 
 def test_flood_distinct_count_shuffles_on_keys_and_sources(spark, sf_small):

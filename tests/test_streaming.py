@@ -4,6 +4,7 @@ and a watermark drops rows that arrive after their window closed."""
 import collections
 import datetime as dt
 import os
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -12,7 +13,9 @@ from flowsentinel.operators.enrich import enrich_flows
 from flowsentinel.schema import FLOW_COLUMNS, FLOW_SCHEMA
 from flowsentinel.sources.tables import load_flow_files, load_flow_lines, load_flow_log
 from flowsentinel.streaming import detectors as sdet
-from flowsentinel.streaming.ingest import run_enriched_flow_sink, run_landed_file_ingest
+from flowsentinel.streaming.ingest import (
+    read_ingested_files, run_enriched_flow_sink, run_landed_file_ingest, start_landed_file_ingest,
+)
 from flowsentinel.streaming.sources import stream_table
 from flowsentinel.streaming.traffic import run_watermarked_traffic
 
@@ -72,14 +75,14 @@ def test_enriched_sink_restart_has_no_repeats(spark, sf_small, tmp_path):
 
 def test_landed_ingest_once_per_name(spark, sf_small, tmp_path):
     files = load_flow_files(spark, sf_small)
-    lines = load_flow_lines(spark, sf_small)
+    lines = partial(load_flow_lines, folder=sf_small)
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     stream = stream_table(spark, sf_small, "flow_files")
     got = run_landed_file_ingest(stream, lines, table, ckpt)
     again = run_landed_file_ingest(stream_table(spark, sf_small, "flow_files"), lines, table, ckpt)
     assert got.count() == again.count()
     from flowsentinel.sources.csv_lines import first_landings, landed_lines, parse_flow_lines
-    want = parse_flow_lines(landed_lines(lines, first_landings(files))).count()
+    want = parse_flow_lines(landed_lines(lines(spark), first_landings(files))).count()
     assert again.count() == want
 
 
@@ -125,3 +128,59 @@ def test_summary_is_maintained_across_restarts(spark, sf_small, tmp_path):
         "exfiltration": det.detect_exfiltration(enriched, time_key="night", ordered=False).count(),
     }
     assert got == want
+
+
+# Made-up landings for the tests: file id, name, sensor and the day it landed.
+LANDING = "file_id bigint, file_name string, sensor string, landed_at timestamp"
+LINE = "file_id bigint, line_no int, line string"
+
+
+def _land(spark, folder, file_id, name, day, data_lines):
+    """Add a file's lines, then its landing, to the tables a running stream watches."""
+    lines = ["header"] + [f"2026-02-02 01:00:00,10.0.0.{file_id},10.0.0.9,1,{i},TCP,3,4,5,6,ACK,normal"
+                          for i in range(data_lines)]
+    spark.createDataFrame([(file_id, i + 1, line) for i, line in enumerate(lines)], LINE).coalesce(1).write.mode(
+        "append").parquet(f"{folder}/flow_csv_lines.parquet")
+    spark.createDataFrame([(file_id, name, "s", dt.datetime(2026, 2, day))], LANDING).coalesce(1).write.mode(
+        "append").parquet(f"{folder}/flow_files.parquet")
+
+
+def test_files_that_land_while_the_ingest_runs_arrive_once(spark, tmp_path):
+    folder, table, ckpt = (str(tmp_path / n) for n in ("source", "table", "ckpt"))
+
+    def start(available_now):
+        return start_landed_file_ingest(stream_table(spark, folder, "flow_files"), partial(load_flow_lines, folder=folder),
+                                        table, ckpt, available_now)
+
+    def rows():
+        return collections.Counter(r.file_name for r in read_ingested_files(spark, table).collect())
+
+    _land(spark, folder, 1, "a.csv", 3, 2)
+    query = start(available_now=False)
+    query.processAllAvailable()
+    _land(spark, folder, 2, "b.csv", 4, 3)
+    _land(spark, folder, 3, "a.csv", 5, 2)  # delivered again
+    query.processAllAvailable()
+    query.stop()
+    assert rows() == {"a.csv": 2, "b.csv": 3}
+    _land(spark, folder, 4, "c.csv", 6, 1)
+    start(available_now=True).awaitTermination()
+    assert rows() == {"a.csv": 2, "b.csv": 3, "c.csv": 1}
+
+
+def test_ingest_of_header_only_files_gives_an_empty_table(spark, tmp_path):
+    folder = str(tmp_path / "source")
+    _land(spark, folder, 1, "a.csv", 3, 0)
+    got = run_landed_file_ingest(stream_table(spark, folder, "flow_files"), partial(load_flow_lines, folder=folder),
+                                 str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    assert got.count() == 0
+
+
+def test_summary_is_zero_when_no_flow_passes_a_row_filter(spark, tmp_path):
+    source, summary = str(tmp_path / "source"), str(tmp_path / "summary")
+    # A made-up flow at noon, which the off-hours filter drops.
+    noon = [("2026-02-02 12:00:00", "10.0.0.1", "10.0.0.2", 1, 2, "TCP", 100, 1, 1, 1, "ACK", "normal")]
+    _stage(spark.createDataFrame(noon, FLOW_SCHEMA), source, 1)
+    for name in ("port_scan", "ddos", "exfiltration"):
+        sdet.run_stream_detector(stream_table(spark, source, "flow_log"), name, str(tmp_path / name), summary)
+    assert {r.cases_detected for r in sdet.detection_summary(spark, summary).collect()} == {0}
