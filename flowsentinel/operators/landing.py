@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsentinel.functions.timestamps import parse_flow_time
-from flowsentinel.sources.csv_lines import landed_lines, landing_order, split_flow_lines
+from flowsentinel.schema import FLOW_COLUMNS
+from flowsentinel.sources.csv_lines import (
+    field_count, landed_lines, landing_order, split_flow_lines, without_line_end,
+)
 
 # A file that lands more than six hours after its newest flow is late.
 LATE_AFTER_SECONDS = 6 * 3600
@@ -20,11 +23,7 @@ LATE_AFTER_SECONDS = 6 * 3600
 
 def _data_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines after the header, trailing carriage return removed."""
-    return (
-        lines.where(F.col("line_no") > 1)
-        .withColumn("line", F.regexp_replace("line", "\r$", ""))
-        .where(F.col("line") != "")
-    )
+    return without_line_end(lines.where(F.col("line_no") > 1))
 
 
 def malformed_line_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -45,6 +44,28 @@ def malformed_line_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def check_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per landing: does its header name the schema's columns in their order, and its data lines.
+
+    The loader binds fields by position, so a moved column would be misread.
+    Case, a byte-order mark and a carriage return don't matter, blanks do.  A
+    missing or empty header counts as twelve wrong columns.
+    """
+    header = F.regexp_replace("line", "^\ufeff|\r$", "")
+    found = F.from_csv(header, ", ".join(f"{c} string" for c in FLOW_COLUMNS))
+    wrong = sum(F.coalesce(F.lower(found.getField(c)) != c, F.lit(True)).cast("int") for c in FLOW_COLUMNS)
+    headers = lines.where(F.col("line_no") == 1).dropDuplicates(["file_id"]).select(
+        "file_id", wrong.alias("wrong_columns"),
+        F.greatest(field_count(header) - len(FLOW_COLUMNS), F.lit(0)).alias("extra_fields"))
+    counts = _data_lines(lines).groupBy("file_id").agg(F.count(F.lit(1)).alias("data_lines"))
+    checked = files.join(headers, "file_id", "left").join(counts, "file_id", "left").select(
+        "file_id", "file_name", F.coalesce("wrong_columns", F.lit(len(FLOW_COLUMNS))).alias("wrong_columns"),
+        F.coalesce("extra_fields", F.lit(0)).alias("extra_fields"),
+        F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"))
+    valid = (F.col("wrong_columns") == 0) & (F.col("extra_fields") == 0)
+    return checked.select("file_id", "file_name", valid.alias("valid"), "wrong_columns", "extra_fields", "data_lines")
+
+
 def _reason() -> Column:
     return (
         F.when(F.col("bad_field_count"), F.lit("field_count"))

@@ -19,8 +19,9 @@ from flowsentinel.operators import detectors as det
 from flowsentinel.operators import profiling
 from flowsentinel.operators.enrich import enrich_flows, parse_timestamp
 from flowsentinel.operators.landing import classify_lines
-from flowsentinel.schema import ENRICHED_COLUMNS, FLOW_COLUMNS
-from flowsentinel.sources.csv_files import read_flow_csv
+from flowsentinel.schema import ENRICHED_COLUMNS, FLOW_COLUMNS, FLOW_SCHEMA
+from flowsentinel.session import materialize
+from flowsentinel.sources.csv_files import read_flow_csv, scan_flow_files
 from flowsentinel.sources.csv_lines import landed_lines, latest_landings, parse_flow_lines
 from flowsentinel.sources.sinks import (
     write_flow_csv,
@@ -50,24 +51,16 @@ def quarantine_lines(files: DataFrame, lines: DataFrame, flows_path: str,
 
     Well-formed lines go to ``flows_path`` as typed rows; malformed ones go
     to ``quarantine_path`` as (file_name, line_no, line, reason).  Lines are
-    parsed once: the classification is persisted for the two writes.
+    parsed once, into a table in the shared folder that both writes read.
     Returns the quarantine read back.
     """
     spark = files.sparkSession
-    classified = classify_lines(latest_landings(files), lines).persist()
-    try:
-        write_parquet(
-            parse_timestamp(classified.where(F.col("reason").isNull()).select(*FLOW_COLUMNS)),
-            flows_path,
-        )
-        write_parquet(
-            classified.where(F.col("reason").isNotNull()).select(
-                "file_name", F.col("line_no").cast("int"), "line", "reason"
-            ),
-            quarantine_path,
-        )
-    finally:
-        classified.unpersist()
+    classified = materialize(
+        classify_lines(latest_landings(files), lines)
+        .select("file_name", F.col("line_no").cast("int"), "line", "reason", *FLOW_COLUMNS), "classified-lines")
+    write_parquet(parse_timestamp(classified.where(F.col("reason").isNull()).select(*FLOW_COLUMNS)), flows_path)
+    write_parquet(classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"),
+                  quarantine_path)
     return spark.read.parquet(quarantine_path)
 
 
@@ -77,8 +70,16 @@ def partitioned_schema(schema, column: str = "protocol"):
     return T.StructType(fields + [schema[column]])
 
 
-def _alert_tables(enriched: DataFrame) -> dict[str, DataFrame]:
-    return det.detect_each(enriched)
+def exported_flows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The enriched table of an export; its schema is given, since an empty table has no files."""
+    schema = enrich_flows(spark.createDataFrame([], FLOW_SCHEMA)).select(*ENRICHED_COLUMNS).schema
+    return spark.read.schema(partitioned_schema(schema)).parquet(f"{out_dir}/flows")
+
+
+def exported_alerts(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The alert tables of an export, by detector."""
+    return {name: spark.read.schema(df.schema).parquet(f"{out_dir}/{name}")
+            for name, df in det.detect_each(exported_flows(spark, out_dir)).items()}
 
 
 def export_flows(flows: DataFrame, out_dir: str) -> DataFrame:
@@ -89,27 +90,34 @@ def export_flows(flows: DataFrame, out_dir: str) -> DataFrame:
     read it back column-pruned.  Returns the summary read back from its CSV.
     """
     spark = flows.sparkSession
-    enriched_path = f"{out_dir}/flows"
-    enriched = enrich_flows(flows).select(*ENRICHED_COLUMNS)
-    write_parquet_partitioned(enriched, enriched_path)
-    # Read back with the known schema: an empty input leaves no files to infer it from.
-    enriched = spark.read.schema(partitioned_schema(enriched.schema)).parquet(enriched_path)
-    alerts = _alert_tables(enriched)
+    write_parquet_partitioned(enrich_flows(flows).select(*ENRICHED_COLUMNS), f"{out_dir}/flows")
+    alerts = det.detect_each(exported_flows(spark, out_dir))
     # The three alert tables are independent jobs; submitting them together
     # lets the scheduler run their stages side by side.
     with ThreadPoolExecutor(max_workers=len(alerts)) as pool:
         for done in [pool.submit(write_parquet, df, f"{out_dir}/{name}")
                      for name, df in alerts.items()]:
             done.result()
-    written = {name: spark.read.schema(df.schema).parquet(f"{out_dir}/{name}")
-               for name, df in alerts.items()}
-    write_summary_csv(det.detection_summary(written), f"{out_dir}/summary")
-    return spark.read.schema(SUMMARY_SCHEMA).option("header", True).csv(f"{out_dir}/summary")
+    write_summary_csv(det.detection_summary(exported_alerts(spark, out_dir)), f"{out_dir}/summary")
+    return read_summary(spark, f"{out_dir}/summary")
+
+
+def export_csv_files(spark: SparkSession, path: str, out_dir: str, mode: str = "PERMISSIVE") -> DataFrame:
+    """The full export and a quality report of the CSV files at or below ``path``.
+
+    Writes ``flows``, ``port_scan``, ``ddos``, ``exfiltration``, ``summary``
+    and ``quality`` under ``out_dir``, replacing what was there.  The files are
+    parsed once; all else reads the written flows.  Returns all alerts, read back.
+    """
+    export_flows(scan_flow_files(spark, path, mode), out_dir)
+    write_parquet(profiling.quality_report(exported_flows(spark, out_dir).select(*FLOW_COLUMNS)),
+                  f"{out_dir}/quality")
+    return det.tag_alerts(exported_alerts(spark, out_dir))
 
 
 def detection_report(enriched: DataFrame, k: int = 10) -> DataFrame:
     """The k strongest alerts of each detector in one narrow table; nothing is written."""
-    top = det.top_alerts(det.detect_each(enriched, ordered=False), k)
+    top = det.top_alerts(det.detect_each(enriched, ordered=False, one_pass=True), k)
     measure = F.coalesce("distinct_ports", "distinct_sources", "total_bytes_sent")
     return top.select(
         "detector", F.col("rank").cast("int"), "src_ip", "dst_ip", "hour",

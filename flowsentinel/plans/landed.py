@@ -50,6 +50,11 @@ def malformed_lines_per_file(spark: SparkSession, folder: str) -> DataFrame:
     return landing.malformed_line_counts(load_flow_files(spark, folder), load_flow_lines(spark, folder))
 
 
+def header_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing: whether its header fits the fixed schema, and how many data lines follow."""
+    return landing.check_headers(load_flow_files(spark, folder), load_flow_lines(spark, folder))
+
+
 def landing_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing: how late it arrived after its newest flow, and its landing number."""
     use_utc(spark)
@@ -139,7 +144,7 @@ def summary_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The detection summary written as a one-part headered CSV and read back."""
     path = scratch_path(spark, "summary")
     write_summary_csv(
-        det.detection_summary(det.detect_each(enriched_flow_log(spark, folder), ordered=False)), path
+        det.detection_summary(det.detect_each(enriched_flow_log(spark, folder), ordered=False, one_pass=True)), path
     )
     return jobs.read_summary(spark, path)
 

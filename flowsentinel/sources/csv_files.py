@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsentinel.functions.timestamps import TIMESTAMP_FORMAT
 from flowsentinel.schema import FLOW_SCHEMA
+from flowsentinel.sources.csv_lines import parse_flow_lines, without_line_end
 
 
 def read_flow_csv(spark: SparkSession, path: str | list[str], mode: str = "PERMISSIVE") -> DataFrame:
@@ -29,3 +30,23 @@ def read_flow_csv(spark: SparkSession, path: str | list[str], mode: str = "PERMI
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )
+
+
+def scan_flow_files(spark: SparkSession, path: str | list[str], mode: str = "PERMISSIVE") -> DataFrame:
+    """The twelve schema columns of every CSV file at or below ``path``, parsed line by line.
+
+    Each physical line stands alone, whatever quotes it holds, and follows the
+    rules of ``parse_flow_lines``.  The first line of a file that isn't blank is
+    its header.
+    """
+    lines = (
+        spark.read.schema("line string")
+        .option("recursiveFileLookup", True)
+        .option("header", True)
+        .option("lineSep", "\n")
+        # Read whole lines: no quotes, and a separator that text doesn't hold.
+        .option("quote", "")
+        .option("sep", "\x01\x02")
+        .csv(path)
+    )
+    return parse_flow_lines(without_line_end(lines), mode)

@@ -68,12 +68,12 @@ def landed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return removed.  The join on file_id is an equi-join; Spark broadcasts
     the file list only when its measured size is under the broadcast limit.
     """
-    body = (
-        lines.where(F.col("line_no") > 1)
-        .withColumn("line", F.regexp_replace("line", "\r$", ""))
-        .where(F.col("line") != "")
-    )
-    return body.join(files, "file_id")
+    return without_line_end(lines.where(F.col("line_no") > 1)).join(files, "file_id")
+
+
+def without_line_end(lines: DataFrame) -> DataFrame:
+    """``lines`` without trailing carriage returns and without blank lines."""
+    return lines.withColumn("line", F.regexp_replace("line", "\r$", "")).where(F.col("line") != "")
 
 
 def field_count(line: Column) -> Column:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from flowsentinel.operators.enrich import enrich_flows, parse_timestamp
+from flowsentinel.operators.landing import check_headers
 from flowsentinel.plans import jobs
 from flowsentinel.plans.upsert import apply_landings, read_archive
 from flowsentinel.schema import FLOW_COLUMNS, FLOW_SCHEMA
@@ -111,3 +112,38 @@ def test_archive_empties_a_bucket_replaced_by_a_header_only_landing(spark, tmp_p
     assert apply_landings(spark, path, files.where("file_id = 1"), lines).count() == 1
     assert apply_landings(spark, path, files.where("file_id = 2"), lines).count() == 0
     assert apply_landings(spark, path, files.where("file_id = 1"), lines).count() == 0
+
+
+def test_export_from_a_folder_of_csv_files(spark, tmp_path):
+    # Made-up files for the test: one host probes 60 ports; a stray quote and a carriage return in one line.
+    header = ",".join(FLOW_COLUMNS)
+    probes = [f"2026-02-02 13:00:00,10.0.0.1,10.0.0.2,1,{p},TCP,3,4,5,6,ACK,port_scan" for p in range(60)]
+    (tmp_path / "in" / "deep").mkdir(parents=True)
+    (tmp_path / "in" / "a.csv").write_text("\n".join([header, *probes[:30]]) + "\n")
+    (tmp_path / "in" / "deep" / "b.csv").write_text("\n".join([header, *probes[30:]]) + "\n")
+    (tmp_path / "in" / "c.csv").write_text(header + "\n" + '2026-02-02 13:00:00,"10.0.0.5,x,1,2\r\n' + probes[0] + "\n")
+    (tmp_path / "in" / "d.csv").write_text(header + "\n")
+    out = str(tmp_path / "out")
+    [alert] = jobs.export_csv_files(spark, str(tmp_path / "in"), out).collect()
+    assert (alert.detector, alert.src_ip, alert.hour, alert.distinct_ports, alert.total_connections, alert.label) == (
+        "port_scan", "10.0.0.1", 13, 60, 61, "port_scan")
+    assert jobs.exported_flows(spark, out).count() == 62
+    assert {n: t.count() for n, t in jobs.exported_alerts(spark, out).items()} == {
+        "port_scan": 1, "ddos": 0, "exfiltration": 0}
+    assert {tuple(r) for r in jobs.read_summary(spark, f"{out}/summary").collect()} == {
+        ("port_scan", 1), ("ddos", 0), ("exfiltration", 0)}
+    assert spark.read.parquet(f"{out}/quality").count() > 0
+
+
+def test_headers_are_checked_by_position(spark):
+    names = ",".join(FLOW_COLUMNS)
+    # Made-up headers for the test, with the wrong columns and extra fields expected of each.
+    cases = [(names, 0, 0), ("\ufeff" + names.upper() + "\r", 0, 0), (names + ",", 0, 1), ("", 12, 0),
+             (names.replace("src_ip,dst_ip", "dst_ip,src_ip"), 2, 0), (names.replace("flag", " flag"), 1, 0),
+             ("timestamp,src_ip", 10, 0)]
+    files = spark.createDataFrame([(i, f"f{i}") for i in range(len(cases) + 1)], "file_id bigint, file_name string")
+    lines = spark.createDataFrame([(i, n, t) for i, c in enumerate(cases) for n, t in ((1, c[0]), (2, "x"), (3, "\r"))],
+                                  "file_id bigint, line_no int, line string")
+    got = {r.file_id: (r.wrong_columns, r.extra_fields, r.valid, r.data_lines) for r in check_headers(files, lines).collect()}
+    want = {i: (wrong, extra, wrong + extra == 0, 1) for i, (_, wrong, extra) in enumerate(cases)}
+    assert got == want | {len(cases): (12, 0, False, 0)}
