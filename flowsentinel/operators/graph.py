@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from flowsentinel.session import scratch_path
 
-MAX_ROUNDS = 64
 # Propagation steps per materialized round: enough to halve the rounds,
 # few enough to keep each round's plan small.
 STEPS_PER_ROUND = 2
@@ -75,8 +74,7 @@ def _propagate_and_jump(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): component = the smallest node id connected to the node.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``.
@@ -84,7 +82,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
     rounds = _Rounds(edges.sparkSession, "components")
     pairs = rounds.cut(undirected_edges(edges))
     labels = rounds.cut(nodes.select("node").distinct().withColumn("comp", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         step = labels
         for _ in range(STEPS_PER_ROUND):
             step = _propagate_and_jump(pairs, step)
@@ -100,7 +98,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
         if changed == 0:
             rounds.drop(pairs)
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
