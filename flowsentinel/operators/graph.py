@@ -10,9 +10,9 @@ Rounds that are no longer needed are removed as the loop advances.
 * ``connected_components`` - minimum-label propagation with pointer
   jumping (each node also adopts its label's label), which converges in a
   number of rounds close to the logarithm of the graph's diameter.
-* ``reach_within_hops`` - breadth-first search from many seeds at once,
-  carrying (seed, node) pairs so that the number of distinct seeds that
-  reach a node is exact.
+* ``reach_within_hops`` - breadth-first search from many seeds at once.  The
+  seeds that reach a node are bits of 64-bit words, so their number is exact
+  and a node takes one row per 64 seeds and hop, not one per seed.
 """
 
 from __future__ import annotations
@@ -34,22 +34,21 @@ class _Rounds:
         self.spark = spark
         self.base = scratch_path(spark, name)
         self.count = 0
+        self.paths: dict[int, str] = {}
 
     def cut(self, df: DataFrame) -> DataFrame:
         self.count += 1
         path = f"{self.base}/round-{self.count:04d}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        stored = self.spark.read.parquet(path)
+        self.paths[id(stored)] = path
+        return stored
 
     def drop(self, df: DataFrame) -> None:
-        """Remove the folder behind ``df`` if this object wrote it."""
-        for path in df.inputFiles()[:1]:
-            folder = path.rsplit("/", 1)[0]
-            if folder.split(":", 1)[-1].startswith(self.base.split(":", 1)[-1]):
-                jvm = self.spark.sparkContext._jvm
-                hpath = jvm.org.apache.hadoop.fs.Path(folder)
-                fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-                fs.delete(hpath, True)
+        """Remove the folder that ``cut`` wrote for ``df``."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.paths.pop(id(df)))
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def undirected_edges(edges: DataFrame) -> DataFrame:
@@ -88,16 +87,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             step = _propagate_and_jump(pairs, step)
         # Labels only decrease, so a round without any change is a fixed point.
         jumped = rounds.cut(
-            step.join(labels.withColumnRenamed("comp", "old"), "node").withColumn(
+            step.join(labels.select("node", F.col("comp").alias("old")), "node").withColumn(
                 "moved", F.col("comp") != F.col("old")
-            ).drop("old")
+            ).select("node", "comp", "moved")
         )
         changed = jumped.where("moved").limit(1).count()
         rounds.drop(labels)
-        labels = jumped.drop("moved")
+        labels = jumped
         if changed == 0:
             rounds.drop(pairs)
-            return labels
+            return labels.drop("moved")
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
@@ -116,18 +115,24 @@ def reach_within_hops(seeds: DataFrame, edges: DataFrame, max_hops: int = 3) ->
     """
     rounds = _Rounds(edges.sparkSession, "reach")
     arcs = rounds.cut(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
-    start = seeds.select(F.col("node").alias("seed"), F.col("node")).distinct()
-    reached = rounds.cut(start.withColumn("hop", F.lit(0)))
-    frontier = reached.select("seed", "node")
+    # Seeds get numbers that are dense within a partition; 64 of them share a word.
+    numbered = seeds.select("node").distinct().withColumn("_id", F.monotonically_increasing_id())
+    reached = rounds.cut(numbered.select(
+        "node", F.shiftright("_id", 6).alias("word"),
+        F.expr("shiftleft(1L, cast(_id & 63 AS int))").alias("bits"), F.lit(0).alias("hop"),
+    ).groupBy("node", "word", "hop").agg(F.bit_or("bits").alias("bits")))
+    frontier = reached
     for hop in range(1, max_hops + 1):
-        step = frontier.join(arcs, frontier["node"] == arcs["src"]).select(
-            "seed", arcs["dst"].alias("node")
-        ).distinct()
-        fresh = step.join(reached, ["seed", "node"], "left_anti")
-        fresh = rounds.cut(fresh.withColumn("hop", F.lit(hop)))
-        reached = reached.unionByName(fresh)
-        frontier = fresh.select("seed", "node")
+        step = frontier.join(arcs, frontier["node"] == arcs["src"]).groupBy(
+            arcs["dst"].alias("node"), "word").agg(F.bit_or("bits").alias("bits"))
+        known = reached.groupBy("node", "word").agg(F.bit_or("bits").alias("known"))
+        fresh = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0).cast("bigint"))))
+        frontier = rounds.cut(
+            step.join(known, ["node", "word"], "left")
+            .select("node", "word", F.lit(hop).alias("hop"), fresh.alias("bits")).where("bits != 0"))
+        reached = reached.unionByName(frontier)
+    # A seed's bit is set for a node only at the hop that first reached it.
     return reached.groupBy("node").agg(
         F.min("hop").cast("int").alias("hops"),
-        F.count_distinct("seed").alias("seeds"),
+        F.sum(F.bit_count("bits")).cast("bigint").alias("seeds"),
     )

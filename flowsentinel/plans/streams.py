@@ -21,7 +21,7 @@ from flowsentinel.session import scratch_path, use_utc
 from flowsentinel.sources.tables import load_flow_lines
 from flowsentinel.streaming import detectors as sdet
 from flowsentinel.streaming.ingest import run_enriched_flow_sink, run_landed_file_ingest
-from flowsentinel.streaming.sources import stream_table
+from flowsentinel.streaming.sources import run_to_end, stream_table
 from flowsentinel.streaming.traffic import run_sensor_hourly_volume, run_watermarked_traffic
 
 
@@ -62,6 +62,15 @@ def stream_summary(spark: SparkSession, folder: str) -> DataFrame:
     return sdet.detection_summary(spark, f"{base}/summary")
 
 
+def strongest_stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten strongest alerts of each streaming detector, kept current per batch."""
+    base = scratch_path(spark, "stream-ranking")
+    for name, detector in sdet.STREAM_DETECTORS.items():
+        run_to_end(sdet.start_stream_detector(_flows(spark, folder), detector, f"{base}/{name}",
+                                              ranking_dir=f"{base}/ranking"))
+    return sdet.top_stream_alerts(spark, f"{base}/ranking")
+
+
 def _landings(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return stream_table(spark, folder, "flow_files")
@@ -94,3 +103,22 @@ SELECT 'port_scan' AS anomaly_type,
        (SELECT count(*) FROM ({CALENDAR_HOUR_PORT_SCAN_ALERTS_SQL})) AS cases_detected
 UNION ALL SELECT 'ddos', (SELECT count(*) FROM ({CALENDAR_HOUR_DDOS_ALERTS_SQL}))
 UNION ALL SELECT 'exfiltration', (SELECT count(*) FROM ({NIGHTLY_EXFILTRATION_ALERTS_SQL}))"""
+
+# The ranking of the same calendar-time alerts.
+STRONGEST_STREAM_ALERTS_SQL = f"""
+WITH alerts AS (
+  SELECT 'port_scan' AS detector, src_ip, NULL AS dst_ip, window_start::TIMESTAMP AS alert_start,
+         distinct_ports::BIGINT AS measure, total_connections, label
+  FROM ({CALENDAR_HOUR_PORT_SCAN_ALERTS_SQL})
+  UNION ALL
+  SELECT 'ddos', NULL, dst_ip, window_start::TIMESTAMP, distinct_sources, total_connections, label
+  FROM ({CALENDAR_HOUR_DDOS_ALERTS_SQL})
+  UNION ALL
+  SELECT 'exfiltration', src_ip, dst_ip, night::TIMESTAMP, total_bytes_sent, total_connections, label
+  FROM ({NIGHTLY_EXFILTRATION_ALERTS_SQL}))
+SELECT detector, (row_number() OVER strongest)::INTEGER AS rank, src_ip, dst_ip, alert_start, measure,
+       total_connections, label
+FROM alerts
+WINDOW strongest AS (PARTITION BY detector ORDER BY measure DESC, src_ip NULLS FIRST,
+                     dst_ip NULLS FIRST, alert_start NULLS FIRST)
+QUALIFY row_number() OVER strongest <= 10"""

@@ -1,21 +1,23 @@
 """A flow archive keyed by file name, where a re-delivery replaces earlier rows.
 
-The archive is a Parquet table partitioned by a hash bucket of the file
-name.  Applying a set of landings rewrites only the buckets those names
-fall into (dynamic partition overwrite), so the cost of an update grows
-with the batch, not with the archive.  Within a bucket a name's rows are
-replaced by the rows of its newest landing; a landing older than the one
-already archived changes nothing, which makes replays idempotent.
+The archive is two Parquet tables.  ``flows`` holds the rows of every landing
+applied so far, ``landings`` which landing of which file they belong to.
+Applying landings appends to both and rewrites nothing, so the cost of an
+update grows with what landed, not with the archive.  Readers see, per file
+name, the rows of its newest landing alone.
 
-Besides flow rows the table stores one landing record per file name (the
-landing applied last, kept even when that landing had no data lines) and
-one empty marker per rewritten bucket; both carry ``landing_record =
-true`` and ``read_archive`` leaves them out.
+A landing no newer than the one already archived changes nothing, which makes
+replays idempotent.  Landings are recorded after their rows are written: rows
+of an update that was cut off have no record and are never seen.  Rows of
+replaced landings stay on disk; to be rid of them, write what ``read_archive``
+returns to a new place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,102 +26,45 @@ from flowsentinel.schema import FLOW_COLUMNS, FLOW_SCHEMA
 from flowsentinel.session import materialize
 from flowsentinel.sources.csv_lines import landed_lines, parse_flow_lines
 
-ARCHIVE_COLUMNS = ["file_name", "file_id", "landed_at"] + FLOW_COLUMNS
-DEFAULT_BUCKETS = 16
-
-# The stored layout: the archive columns, timestamps parsed, then the bucket.
-ARCHIVE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("file_id", T.LongType()),
-        T.StructField("landed_at", T.TimestampType()),
-    ]
-    + [
-        T.StructField(f.name, T.TimestampType() if f.name == "timestamp" else f.dataType)
-        for f in FLOW_SCHEMA.fields
-    ]
-    + [T.StructField("landing_record", T.BooleanType()), T.StructField("bucket", T.IntegerType())]
+LANDING_SCHEMA = "file_name string, landed_at timestamp, file_id bigint, update_id string"
+ROW_SCHEMA = T.StructType(
+    [T.StructField("file_id", T.LongType()), T.StructField("update_id", T.StringType())]
+    + [T.StructField(f.name, T.TimestampType() if f.name == "timestamp" else f.dataType)
+       for f in FLOW_SCHEMA.fields]
 )
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int")
+def _newest_per_name(landings: DataFrame) -> DataFrame:
+    """The last landing of each file name in order of landing time, then file_id."""
+    order = F.struct("landed_at", "file_id", *[c for c in landings.columns if c == "update_id"])
+    return landings.groupBy("file_name").agg(F.max(order).alias("_last")).select("file_name", "_last.*")
 
 
-def _archive_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _current_landings(spark: SparkSession, archive_path: str) -> DataFrame:
+    return _newest_per_name(spark.read.schema(LANDING_SCHEMA).parquet(f"{archive_path}/landings"))
 
 
-def apply_landings(
-    spark: SparkSession,
-    archive_path: str,
-    landings: DataFrame,
-    lines: DataFrame,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
+def apply_landings(spark: SparkSession, archive_path: str, landings: DataFrame, lines: DataFrame) -> DataFrame:
     """Apply landings (file_id, file_name, landed_at, ...) to the archive; return it read back."""
-    # The newest landing per name wins, as if the landings ran in landed_at order.
-    order = Window.partitionBy("file_name").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
-    newest = (
-        landings.select("file_id", "file_name", "landed_at")
-        .withColumn("_n", F.row_number().over(order))
-        .where("_n = 1")
-        .drop("_n")
-        .withColumn("bucket", _bucket(buckets))
-    )
-    touched = newest.select("bucket").distinct()
-    exists = _archive_exists(spark, archive_path)
-    if exists:
-        # Only the buckets this batch touches are read: the semi-join on the
-        # partition column prunes every other bucket folder at runtime.
-        archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_path).join(
-            touched, "bucket", "left_semi"
-        ).where(F.col("file_name").isNotNull())
-        current = archive.where("landing_record").select(
-            "file_name", F.struct("landed_at", "file_id").alias("_cur")
-        )
-        newest = newest.join(current, "file_name", "left").where(
-            F.col("_cur").isNull() | (F.struct("landed_at", "file_id") >= F.col("_cur"))
-        ).drop("_cur")
-    rows = parse_timestamp(
-        parse_flow_lines(landed_lines(lines, newest.select("file_id")), keep=("file_id",))
-    ).join(newest, "file_id").withColumn("landing_record", F.lit(False))
-    records = newest.select(
-        *[F.col(c) if c in newest.columns else F.lit(None).cast(ARCHIVE_SCHEMA[c].dataType).alias(c)
-          for c in ARCHIVE_SCHEMA.fieldNames() if c not in ("landing_record", "bucket")],
-        F.lit(True).alias("landing_record"), "bucket",
-    )
-    # One empty marker per touched bucket makes sure a bucket left without
-    # rows is still rewritten, i.e. emptied.
-    markers = touched.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in ARCHIVE_SCHEMA.fields
-          if f.name not in ("landing_record", "bucket")],
-        F.lit(True).alias("landing_record"), "bucket",
-    )
-    update = rows.select(*ARCHIVE_SCHEMA.fieldNames()).unionByName(records).unionByName(markers)
-    if exists:
-        kept = archive.join(newest.select("file_name"), "file_name", "left_anti")
-        update = kept.select(*ARCHIVE_SCHEMA.fieldNames()).unionByName(update)
-        # The new bucket content reads the archive it replaces, so it is
-        # materialized in the shared checkpoint folder before the overwrite.
-        update = materialize(update, "archive-update")
-    (
-        update.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(archive_path)
-    )
+    # An empty append creates both tables where there are none yet.
+    for name, schema in (("landings", LANDING_SCHEMA), ("flows", ROW_SCHEMA)):
+        spark.createDataFrame([], schema).write.mode("append").parquet(f"{archive_path}/{name}")
+    archived = _current_landings(spark, archive_path).select(
+        "file_name", F.struct("landed_at", "file_id").alias("_archived"))
+    newer = F.col("_archived").isNull() | (F.struct("landed_at", "file_id") > F.col("_archived"))
+    fresh = materialize(
+        _newest_per_name(landings.select("file_name", "landed_at", "file_id"))
+        .join(archived, "file_name", "left").where(newer)
+        .select("file_name", "landed_at", "file_id", F.lit(uuid.uuid4().hex).alias("update_id")),
+        "fresh-landings")
+    rows = parse_flow_lines(landed_lines(lines, fresh.select("file_id", "update_id")), keep=("file_id", "update_id"))
+    parse_timestamp(rows).select(*ROW_SCHEMA.fieldNames()).write.mode("append").parquet(f"{archive_path}/flows")
+    fresh.write.mode("append").parquet(f"{archive_path}/landings")
     return read_archive(spark, archive_path)
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
-    """The archive's rows (bucket markers left out)."""
-    return (
-        spark.read.schema(ARCHIVE_SCHEMA)
-        .parquet(archive_path)
-        .where(~F.col("landing_record"))
-        .select(*ARCHIVE_COLUMNS)
-    )
+    """The rows of each file's newest landing, with the file's name, id and landing time."""
+    rows = spark.read.schema(ROW_SCHEMA).parquet(f"{archive_path}/flows")
+    return rows.join(_current_landings(spark, archive_path), ["file_id", "update_id"]).select(
+        "file_name", "file_id", "landed_at", *FLOW_COLUMNS)

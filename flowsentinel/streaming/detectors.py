@@ -13,6 +13,10 @@ alert count.  After each batch only the days that batch touched are
 recounted (new flows mostly touch the latest windows), their counts are
 rewritten in ``<state>/day_counts``, and the summary is the sum of those
 per-day counts, so the work per batch does not grow with the history.
+
+A ranking folder keeps each detector's strongest alerts in the same way: the
+strongest of each touched day are found anew in ``<state>/day_ranking``, and the
+ranking is taken from those of all days.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -89,6 +93,13 @@ EXFILTRATION = StreamDetector(
 
 SUMMARY_SCHEMA = "cases_detected bigint, anomaly_type string"
 
+# What alerts of a detector are ranked by, and how many are kept.
+STRENGTH = {"port_scan": "distinct_ports", "ddos": "distinct_sources", "exfiltration": "total_bytes_sent"}
+TOP_ALERTS = 10
+_RANKED = ("src_ip string, dst_ip string, alert_start timestamp, measure bigint, "
+           "total_connections bigint, label string")
+RANKING_SCHEMA = f"rank int, {_RANKED}, detector string"
+
 STREAM_DETECTORS = {d.name: d for d in (PORT_SCAN, DDOS, EXFILTRATION)}
 
 
@@ -139,12 +150,42 @@ def _day(d: StreamDetector) -> Column:
     return F.to_date(F.col(d.time_key))
 
 
-def _refresh_summary(spark: SparkSession, state_dir: str, summary_dir: str,
-                     d: StreamDetector, batch_id: int) -> None:
+def _touched_alerts(spark: SparkSession, state_dir: str, d: StreamDetector,
+                    batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The days a batch touched, and all alerts of those days."""
     log = read_log(spark, state_dir, d)
     touched = log.where(F.col("batch_id") == batch_id).select("day").distinct()
     # The semi-join on the partition column prunes the other day folders.
-    alerts = alerts_from_log(log.join(touched, "day", "left_semi"), d)
+    return touched, alerts_from_log(log.join(touched, "day", "left_semi"), d)
+
+
+def _refresh_ranking(spark: SparkSession, state_dir: str, ranking_dir: str,
+                     d: StreamDetector, batch_id: int) -> None:
+    touched, alerts = _touched_alerts(spark, state_dir, d, batch_id)
+    strongest_first = [F.col("measure").desc(), "src_ip", "dst_ip", "alert_start"]
+    known = {"alert_start": F.col(d.time_key).cast("timestamp"), "measure": F.col(STRENGTH[d.name])}
+    ranked = alerts.select(_day(d).alias("day"), *[
+        known.get(name, F.col(name) if name in d.columns else F.lit(None)).cast(kind).alias(name)
+        for name, kind in (column.split() for column in _RANKED.split(", "))])
+    place = F.row_number().over(Window.partitionBy("day").orderBy(*strongest_first))
+    top = ranked.withColumn("_place", place).where(F.col("_place") <= TOP_ALERTS).drop("_place")
+    # A day whose alerts are all undone keeps one row without a measure.
+    (
+        touched.join(top, "day", "left").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(f"{state_dir}/day_ranking")
+    )
+    best = (spark.read.schema(f"{_RANKED}, day date").parquet(f"{state_dir}/day_ranking")
+            .where(F.col("measure").isNotNull()).orderBy(*strongest_first).limit(TOP_ALERTS))
+    rank = F.row_number().over(Window.orderBy(*strongest_first))  # of ten rows at most
+    best.select(rank.alias("rank"), *[c.split()[0] for c in _RANKED.split(", ")]).write.mode(
+        "overwrite").parquet(f"{ranking_dir}/detector={d.name}")
+
+
+def _refresh_summary(spark: SparkSession, state_dir: str, summary_dir: str,
+                     d: StreamDetector, batch_id: int) -> None:
+    touched, alerts = _touched_alerts(spark, state_dir, d, batch_id)
     per_day = alerts.groupBy(_day(d).alias("day")).agg(F.count(F.lit(1)).alias("alerts"))
     counts = touched.join(per_day, "day", "left").select(
         F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts"), "day")
@@ -160,21 +201,26 @@ def _refresh_summary(spark: SparkSession, state_dir: str, summary_dir: str,
 
 
 def start_stream_detector(flows: DataFrame, d: StreamDetector, state_dir: str,
-                          summary_dir: str | None = None, available_now: bool = True):
+                          summary_dir: str | None = None, available_now: bool = True,
+                          ranking_dir: str | None = None):
     """Start the streaming detector ``d`` on the flow stream; returns the query.
 
-    Checkpoint, update log and (optionally) the live alert count are kept
-    under the given folders; restarting with the same folders resumes.
+    Checkpoint, update log and (optionally) the live alert count and ranking
+    are kept under the given folders; restarting with the same folders resumes.
     """
     spark = flows.sparkSession
     create_table(spark, log_schema(spark, d), f"{state_dir}/log", "day", "batch_id")
     if summary_dir is not None:
         create_table(spark, SUMMARY_SCHEMA, summary_dir, "anomaly_type")
+    if ranking_dir is not None:
+        create_table(spark, RANKING_SCHEMA, ranking_dir, "detector")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         write_batch(grain_sums(batch, d), f"{state_dir}/log", batch_id, "day")
         if summary_dir is not None:
             _refresh_summary(spark, state_dir, summary_dir, d, batch_id)
+        if ranking_dir is not None:
+            _refresh_ranking(spark, state_dir, ranking_dir, d, batch_id)
 
     writer = (
         grain_rows(flows, d)
@@ -199,6 +245,12 @@ def stream_alerts(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
     return alerts_from_log(read_log(spark, state_dir, d), d)
 
 
+def top_stream_alerts(spark: SparkSession, ranking_dir: str) -> DataFrame:
+    """The live ranking: up to ten alerts per detector, strongest first."""
+    return spark.read.schema(RANKING_SCHEMA).parquet(ranking_dir).select(
+        "detector", "rank", *[c.split()[0] for c in _RANKED.split(", ")])
+
+
 def detection_summary(spark: SparkSession, summary_dir: str) -> DataFrame:
     """The live summary: one row per detector, 0 where it has no alerts yet."""
     names = spark.createDataFrame([(n,) for n in det.DETECTOR_NAMES], "anomaly_type string")

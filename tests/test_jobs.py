@@ -3,6 +3,7 @@
 import collections
 import glob
 import os
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -95,7 +96,7 @@ def test_enrich_ignores_partitioning(spark, sf_small):
     assert a == b
 
 
-def test_archive_empties_a_bucket_replaced_by_a_header_only_landing(spark, tmp_path):
+def test_archive_drops_rows_replaced_by_a_header_only_landing(spark, tmp_path):
     import datetime as dt
 
     # Made-up landings: one file, then a later header-only landing of the same name.
@@ -111,7 +112,9 @@ def test_archive_empties_a_bucket_replaced_by_a_header_only_landing(spark, tmp_p
     path = str(tmp_path / "archive")
     assert apply_landings(spark, path, files.where("file_id = 1"), lines).count() == 1
     assert apply_landings(spark, path, files.where("file_id = 2"), lines).count() == 0
+    before = set(pathlib.Path(path).rglob("flows/*.parquet"))
     assert apply_landings(spark, path, files.where("file_id = 1"), lines).count() == 0
+    assert before <= set(pathlib.Path(path).rglob("flows/*.parquet"))  # nothing is rewritten
 
 
 def test_export_from_a_folder_of_csv_files(spark, tmp_path):

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from flowsentinel.operators import detectors as det
 from flowsentinel.operators.enrich import enrich_flows
+from flowsentinel.plans import streams
 from flowsentinel.schema import FLOW_COLUMNS, FLOW_SCHEMA
 from flowsentinel.sources.tables import load_flow_files, load_flow_lines, load_flow_log
 from flowsentinel.streaming import detectors as sdet
 from flowsentinel.streaming.ingest import (
     read_ingested_files, run_enriched_flow_sink, run_landed_file_ingest, start_landed_file_ingest,
 )
-from flowsentinel.streaming.sources import stream_table
+from flowsentinel.streaming.sources import run_to_end, stream_table
 from flowsentinel.streaming.traffic import run_watermarked_traffic
+from tests.conftest import assert_same_rows
 
 
 def _bag(rows):
@@ -184,3 +186,26 @@ def test_summary_is_zero_when_no_flow_passes_a_row_filter(spark, tmp_path):
     for name in ("port_scan", "ddos", "exfiltration"):
         sdet.run_stream_detector(stream_table(spark, source, "flow_log"), name, str(tmp_path / name), summary)
     assert {r.cases_detected for r in sdet.detection_summary(spark, summary).collect()} == {0}
+
+
+def test_ranking_matches_the_calendar_alerts(spark, sf_mid):
+    assert_same_rows(streams.strongest_stream_alerts(spark, sf_mid), streams.STRONGEST_STREAM_ALERTS_SQL, sf_mid)
+
+
+def test_an_undone_alert_leaves_the_ranking(spark, tmp_path):
+    # Made-up flows: two hosts are flooded at night by 401 and 402 sources; later the stronger case turns out answered.
+    def flow(src, dst, received):
+        return ("2026-02-02 01:00:00", f"203.0.{src // 250}.{src % 250}", dst, 1, 80, "TCP", 5000, received, 5, 6, "SYN", "ddos")
+
+    def run(rows, part):
+        typed = spark.createDataFrame(rows, FLOW_SCHEMA)
+        _stage(typed, source, part)
+        run_to_end(sdet.start_stream_detector(stream_table(spark, source, "flow_log"), sdet.DDOS, str(tmp_path / "state"),
+                                              ranking_dir=ranking))
+        return [(r.rank, r.dst_ip, r.measure) for r in sdet.top_stream_alerts(spark, ranking).orderBy("rank").collect()]
+
+    source, ranking = str(tmp_path / "source"), str(tmp_path / "ranking")
+    floods = [flow(i, "10.0.0.1", 0) for i in range(401)] + [flow(i, "10.0.0.2", 0) for i in range(402)]
+    assert run(floods, 1) == [(1, "10.0.0.2", 402), (2, "10.0.0.1", 401)]
+    assert run([flow(1, "10.0.0.2", 9)], 2) == [(1, "10.0.0.1", 401)]
+    assert run([flow(1, "10.0.0.1", 9)], 3) == []
