@@ -18,6 +18,17 @@ from flowsentinel.llm.queries import (
 from flowsentinel.session import materialize
 
 
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """``text`` and the ``used`` columns, the rest in one struct that no column a stage adds can clash with."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    return docs.select(others.alias("_document"), *used, "text")
+
+
+def _unpacked(found: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
+    """The columns of ``docs`` from what a stage made of packed ones."""
+    return found.select(*[(F.col(text) if c == "text" else F.col("_document").getField(c)).alias(c) for c in docs.columns])
+
+
 def _resized(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars`` brought in line with a changed ``text``."""
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -26,18 +37,18 @@ def _resized(docs: DataFrame) -> DataFrame:
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the co-trained quality models think good."""
     models = quality_model.learn(docs, read_table(spark, sf_dir, "labels"))
-    return quality_model.score(docs, models).where(F.col("score") >= quality_model.MIN_SCORE).select(*docs.columns)
+    scored = quality_model.score(_packed(docs, "source", "lang"), models)
+    return _unpacked(scored.where(F.col("score") >= quality_model.MIN_SCORE), docs)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take bad lines out of texts, and drop documents that fail the rules."""
-    judged = quality_rules.apply_rules(docs).where("kept").withColumn("text", F.col("clean_text"))
-    return _resized(judged).select(*docs.columns)
+    return _resized(_unpacked(quality_rules.apply_rules(_packed(docs)).where("kept"), docs, "clean_text"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines out of texts that repeat an earlier line of the corpus."""
-    return _resized(line_dedup.without_repeated_lines(docs)).select(*docs.columns)
+    return _resized(line_dedup.without_repeated_lines(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -189,26 +189,26 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
 
 
 def _with_removed(docs: DataFrame, max_edits: int) -> DataFrame:
-    gone = repeated_lines(docs, max_edits).withColumnRenamed("doc_id", "_doc_id").withColumnRenamed("removed", "_removed")
-    same = (F.xxhash64("text") == F.col("text_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc_id"))
-    return docs.join(gone, same, "left").withColumn(
-        "_removed", F.coalesce("_removed", F.array().cast("array<int>")))
+    """(doc, removed): each row of ``docs`` as a struct, whatever its columns are called, and its repeated lines."""
+    same = (F.xxhash64("doc.text") == F.col("text_hash")) & F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))
+    return docs.select(F.struct("*").alias("doc")).join(repeated_lines(docs, max_edits), same, "left").select(
+        "doc", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
 
 
 def removed_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """(doc_id, n_lines, n_removed, removed_lines) of every row of ``docs`` (doc_id, text)."""
-    counted = docs.select("doc_id", "text")
-    return _with_removed(counted, max_edits).select(
-        "doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),
-        F.size("_removed").alias("n_removed"), F.col("_removed").alias("removed_lines"))
+    return _with_removed(docs.select("doc_id", "text"), max_edits).select(
+        "doc.doc_id", F.coalesce(F.size(F.split("doc.text", "\n")), F.lit(0)).alias("n_lines"),
+        F.size("removed").alias("n_removed"), F.col("removed").alias("removed_lines"))
 
 
 def without_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``; a document may be left with an empty text."""
-    lines, removed = F.split("text", "\n"), F.col("_removed")
+    lines, removed = F.split("doc.text", "\n"), F.col("removed")
     # The stretches between removed lines, each copied at once.
     stretches = F.zip_with(F.concat(F.array(F.lit(-1)), removed), F.concat(removed, F.array(F.size(lines))),
                            lambda a, b: F.struct((a + 2).alias("start"), (b - a - 1).alias("length")))
-    left = F.array_join(F.flatten(F.transform(stretches, lambda s: F.slice(F.col("_lines"), s["start"], s["length"]))), "\n")
-    return (_with_removed(docs, max_edits).withColumn("_lines", lines).withColumn(
-        "text", F.when(F.size("_removed") > 0, left).otherwise(F.col("text"))).select(*docs.columns))
+    left = F.array_join(F.flatten(F.transform(stretches, lambda s: F.slice(F.col("lines"), s["start"], s["length"]))), "\n")
+    text = F.when(F.size("removed") > 0, left).otherwise(F.col("doc.text"))
+    return _with_removed(docs, max_edits).withColumn("lines", lines).select(
+        *[(text if c == "text" else F.col("doc").getField(c)).alias(c) for c in docs.columns])

@@ -131,8 +131,8 @@ def keep_first_of_each(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
 
     ``docs`` must be a stored table, since its rows are told apart by their place in it.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    found = near_duplicates(rows.select(key.alias("doc_id"), "text"), words, max_bits)
-    first = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id._row")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
+    found = near_duplicates(rows.select(key.alias("doc_id"), "doc.text"), words, max_bits)
+    first = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")
