@@ -1,10 +1,10 @@
 """Finds known licence texts by the digest of their canonical form.
 
-Spellings, case, punctuation, white space and copyright lines differ between
-copies of a licence; the canonical form has none of these differences.  A
-document's entire text is looked up, and so is each of its lines, since
+Spellings, case, punctuation, line breaks and copyright statements differ
+between copies of a licence; the canonical form has none of these differences.
+A document's entire text is looked up, and so is each of its lines, since
 short notices stand on a line of their own.  The lookup is a hash join with
-the digests of ``LICENCES``, a fixed list of a few dozen rows.
+the digests of ``LICENCES`` and of full texts, a fixed list of a few dozen rows.
 
 Null and empty texts carry no licence.  Repeated rows give repeated results.
 """
@@ -48,13 +48,8 @@ LICENCES = [
     ("Apache-2.0", APACHE_HEADER),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Released under the Apache License, Version 2.0."),
-    ("MIT", MIT),
-    ("MIT", "The MIT License\n" + MIT),
-    ("MIT", "MIT License\n" + MIT),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Released under the MIT License."),
-    ("ISC", ISC),
-    ("ISC", "ISC License\n" + ISC),
     ("ISC", "Licensed under the ISC License."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
@@ -72,35 +67,57 @@ LICENCES = [
     ("proprietary", "All rights reserved."),
 ]
 
-# Spellings that licence texts use for the same thing, and the one kept.
+# Titles that copies of a short licence begin with, or leave out.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+}
+
+# Words that follow a copyright statement in a licence.
+_NEXT = (r"permission is hereby granted|permission to use|redistribution and use|everyone is permitted"
+         r"|licensed under the apache|(?:\(c\)|©|copyright)\s*(?:\(c\)|©|[0-9]{4})")
+# A year or a sign makes a copyright statement; other uses of the word, and blanks to fill in, are text.
+_STATEMENT = (r"(?s)(?:\bcopyright\b(?=.{0,9}(?:\(c\)|©|[0-9]{4}|\[yyyy))|\(c\)(?=\s*[0-9]{4})|©)"
+              r"(?:.{1,300}?(?=" + _NEXT.replace(" ", r"\W+") + r")|(?!\W*(?:c\W+)?(?:<|\[|year|19yy))[^\n]{0,300}(?:\n|$))")
+
+# Spellings that licence texts use for the same thing, and the one kept; words are parted by single blanks.
 SPELLINGS = [
     (r"\blicence(s|d)?\b", "license$1"),
-    (r"\bv(?:er(?:sion)?)?\s*(?=[0-9])", "version "),
-    (r"\bcopyright holder\b", "copyright owner"),
+    (r"\bv(?:er(?:sion)?)? ?(?=[0-9])", "version "),
+    (r"\bcopyright (?:holder|owner)s?\b", "copyright owner"),
+    (r"\bneither the name of .{1,100}? nor the names of\b", "neither the name of the owner nor the names of"),
+    (r"\b[1-3a-c] (?=redistributions |neither the name )", ""),
     (r"\bcreative commons\b", "cc"),
     (r"\bthis (?:work|program|software|file|document) is (?=licensed|released|distributed)", ""),
     (r"\b(?:released|distributed|available) under\b", "licensed under"),
-    (r"\band/or\b", "and or"),
-    (r"\bhttps?://", ""),
+    (r"\bhttps? ", ""),
 ]
 
 
 def canonical(text: Column) -> Column:
-    """The text without copyright lines, in lower case, one spelling and single blanks between words."""
-    out = F.regexp_replace(text, r"(?im)^\W*(?:copyright\b|\(c\)|©).*$", " ")
-    out = F.lower(out)
+    """The text without copyright statements, in lower case, one spelling and single blanks between words."""
+    out = F.regexp_replace(F.lower(text), _STATEMENT, " ")
+    out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
     for pattern, spelling in SPELLINGS:
         out = F.regexp_replace(out, pattern, spelling)
-    return F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(out)
 
 
 def digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """(licence, text) of every full text."""
+    out = []
+    for licence, text in [("MIT", MIT), ("ISC", ISC)]:
+        out += [(licence, text)] + [(licence, f"{title}\n\n{text}") for title in TITLES.get(licence, [])]
+    return out
+
+
 def known_digests(spark: SparkSession) -> DataFrame:
-    """(digest, licence), one row per distinct canonical text of ``LICENCES``."""
-    known = spark.createDataFrame(LICENCES, "licence string, notice string")
+    """(digest, licence), one row per distinct canonical text of a licence or declaration."""
+    known = spark.createDataFrame(LICENCES + full_texts(), "licence string, notice string")
     return known.select(digest(F.col("notice")).alias("digest"), "licence").distinct()
 
 
@@ -110,7 +127,7 @@ def scan(docs: DataFrame) -> DataFrame:
     ``text_licence`` is the licence that the entire text is, or null;
     ``notices`` are the licences of single lines, sorted.
     """
-    known = F.broadcast(known_digests(docs.sparkSession))  # LICENCES, a fixed list
+    known = F.broadcast(known_digests(docs.sparkSession))  # a fixed list
     texts = F.concat(F.array(F.coalesce("text", F.lit(""))), F.split(F.coalesce("text", F.lit("")), "\n"))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", texts.alias("texts"))
     units = rows.select("row", "doc_id", F.posexplode("texts").alias("line", "unit"))

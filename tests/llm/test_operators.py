@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -222,6 +223,31 @@ def test_license_scan(spark, none):
     assert licenses.scan(none).count() == 0
 
 
+def test_license_texts_match_in_any_wrapping(spark):
+    head = "{} License\n\nCopyright (c) 2020, 2021 Somebody Made Up and others\n\n"
+    texts = [(name, head.format(name.replace("-", " ", 1)) + text if name in licenses.TITLES else text)
+             for name, text in licenses.full_texts() if not any(text.startswith(t) for t in licenses.TITLES.get(name, []))]
+    assert {name for name, _ in texts} >= {"MIT", "ISC"}
+    rows = []
+    for name, text in texts:
+        rows.append((name, text))
+        for width in (50, 72, 79, 100, 10 ** 6):
+            wrap = textwrap.TextWrapper(width, break_long_words=False, break_on_hyphens=False)
+            paragraphs = [wrap.fill(" ".join(p.split())) for p in text.split("\n\n")]
+            rows += [(name, "\n\n".join(paragraphs)), (name, wrap.fill(" ".join(text.split())))]
+    rows = [(f"{i} {name}", text) for i, (name, text) in enumerate(rows)]
+    found = licenses.scan(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == len(rows)
+    assert [r["doc_id"] for r in found if r["text_licence"] != r["doc_id"].split()[1]] == []
+
+
+def test_license_scan_keeps_words_about_copyright(spark):
+    rows = [(1, licenses.MIT.replace("COPYRIGHT HOLDERS BE", "NOBODY BE")), (2, "Licensed under the MIT License.\nCopyright law applies."),
+            (3, "Licensed under the MIT License.\n© 2020 Somebody")]
+    found = {r[0]: r[1] for r in licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: None, 2: None, 3: "MIT"}
+
+
 def test_nearest_vectors(spark):
     points = np.random.default_rng(3).normal(size=(600, 8))
     points[50:90] = points[50]
