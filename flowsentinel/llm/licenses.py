@@ -4,13 +4,19 @@ Spellings, case, punctuation, line breaks and copyright statements differ
 between copies of a licence; the canonical form has none of these differences.
 A document's entire text is looked up, and so is each of its lines, since
 short notices stand on a line of their own.  The lookup is a hash join with
-the digests of ``LICENCES`` and of full texts, a fixed list of a few dozen rows.
+the digests of ``LICENCES`` and of the full texts in the folder
+``licence_texts``, a fixed list of a few dozen rows.
+
+Of AGPL-3.0, CC-BY-4.0, CC-BY-NC-4.0 and CC-BY-ND-4.0 only declarations are
+known, not the full texts.
 
 Null and empty texts carry no licence.  Repeated rows give repeated results.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +77,13 @@ LICENCES = [
 TITLES = {
     "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
     "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License'],
 }
+# Parts that copies of a long licence often leave out: all behind the first mark, all ahead of the second.
+LAST_WORDS = "END OF TERMS AND CONDITIONS"
+FIRST_WORDS = "Creative Commons Attribution-ShareAlike 4.0 International Public"
+CLOSING_RULE = "\n====="
 
 # Words that follow a copyright statement in a licence.
 _NEXT = (r"permission is hereby granted|permission to use|redistribution and use|everyone is permitted"
@@ -108,10 +120,18 @@ def digest(text: Column) -> Column:
 
 
 def full_texts() -> list[tuple[str, str]]:
-    """(licence, text) of every full text."""
+    """(licence, text) of every full text, also without the parts that copies often leave out."""
+    files = resources.files(__package__).joinpath("licence_texts").iterdir()
+    texts = [("MIT", MIT), ("ISC", ISC)] + [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files]
     out = []
-    for licence, text in [("MIT", MIT), ("ISC", ISC)]:
+    for licence, text in texts:
         out += [(licence, text)] + [(licence, f"{title}\n\n{text}") for title in TITLES.get(licence, [])]
+        if LAST_WORDS in text:
+            terms = text[:text.index(LAST_WORDS)]
+            out += [(licence, terms), (licence, terms + LAST_WORDS)]
+        if FIRST_WORDS in text:
+            terms = text[text.index(FIRST_WORDS):]
+            out += [(licence, terms), (licence, terms[:terms.index(CLOSING_RULE)])]
     return out
 
 

@@ -227,7 +227,8 @@ def test_license_texts_match_in_any_wrapping(spark):
     head = "{} License\n\nCopyright (c) 2020, 2021 Somebody Made Up and others\n\n"
     texts = [(name, head.format(name.replace("-", " ", 1)) + text if name in licenses.TITLES else text)
              for name, text in licenses.full_texts() if not any(text.startswith(t) for t in licenses.TITLES.get(name, []))]
-    assert {name for name, _ in texts} >= {"MIT", "ISC"}
+    assert {name for name, _ in texts} >= {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0",
+                                           "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"}
     rows = []
     for name, text in texts:
         rows.append((name, text))
