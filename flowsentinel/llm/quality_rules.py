@@ -33,10 +33,14 @@ MAX_LOST = 0.5
 # Marks that close a sentence, then any quotes or brackets behind them.
 _CLOSED = re.compile(r"""[.!?:;…。！？؟।][\s"'”’»)\]]*$""")
 _BETWEEN_LINKS = re.compile(r"\s(?:\||>|»|·|•|/)\s")
-# Phrases of page furniture; a short line with one of them is boilerplate.
-_BOILERPLATE = re.compile(
-    r"all rights reserved|©|cookie|privacy policy|terms of (?:use|service)|javascript|lorem ipsum"
-    r"|click here|sign in|log in|subscribe|newsletter|share this|back to top|powered by", re.IGNORECASE)
+# Wording that only page furniture has; a short line with it is boilerplate.
+_FURNITURE = re.compile(
+    r"\b(?:all rights reserved|(?:use|uses|using|accept|accept all|allow|enable) cookies|lorem ipsum|back to top"
+    r"|cookie (?:policy|settings|preferences|notice|consent)|(?:enable|requires) javascript)\b|©\s*[0-9]{4}", re.IGNORECASE)
+# Phrases that sentences have too; a short line needs a second sign beside one of them.
+_SIGN = re.compile(
+    r"\b(?:privacy policy|terms of (?:use|service)|javascript|click here|sign in|log in|subscribe|newsletter|share this"
+    r"|powered by)\b|©", re.IGNORECASE)
 BOILERPLATE_WORDS = 20
 
 MEASURES = [("n_words", T.LongType()), ("word_chars", T.LongType()), ("n_symbols", T.LongType()),
@@ -66,7 +70,17 @@ def bad_line(line: str) -> bool:
         return True
     if 3 * len(_BETWEEN_LINKS.findall(line)) > words:
         return True
-    return words < BOILERPLATE_WORDS and bool(_BOILERPLATE.search(line))
+    return words < BOILERPLATE_WORDS and _boilerplate(line, words)
+
+
+def _boilerplate(line: str, words: int) -> bool:
+    """Whether a short line has furniture wording, two signs, or begins with one and is no full sentence."""
+    if _FURNITURE.search(line):
+        return True
+    signs = {sign.lower() for sign in _SIGN.findall(line)}
+    if len(signs) != 1:
+        return bool(signs)
+    return bool(_SIGN.match(line.lstrip())) and (words < FRAGMENT_WORDS or not _CLOSED.search(line))
 
 
 def judge(text: str) -> tuple:

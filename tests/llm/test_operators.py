@@ -183,6 +183,18 @@ def test_quality_rules(docs, none):
     assert quality_rules.apply_rules(none).count() == 0
 
 
+def test_boilerplate_is_told_from_sentences():
+    clean = ["The new design in this old house was praised by all.", "You will find the catalog in the hall by the door.",
+             "The dialog in the second act is the best part.", "She baked a cookie for each child in the class.",
+             "He had to log in twice before the old machine let him work.", "The club prints a newsletter for its members every spring."]
+    furniture = ["This site uses cookies to give you the best experience.", "Please read our cookie policy before you go on.",
+                 "Subscribe to our newsletter to get the latest offers.", "Sign in to read more.",
+                 "Copyright © 2020 Somebody and partners. All rights reserved."]
+    assert [line for line in clean if quality_rules.bad_line(line)] == []
+    assert [line for line in furniture if not quality_rules.bad_line(line)] == []
+    assert quality_rules.judge("\n".join(clean))[6:] == (True, "\n".join(clean))
+
+
 def test_language_id_on_held_out_text(spark, docs):
     alphabets = {"aa": "tion and the ing of re".split(), "bb": "keit und der ung ein sch".split()}
     rows = [(i, " ".join("".join(random.choices(alphabets[c], k=2)) for _ in range(30)), c)
