@@ -1,13 +1,13 @@
 """Removes lines that repeat an earlier line of the corpus, exactly or up to a few edits.
 
-Of equal lines, and of long lines within ``max_edits`` of each other, the one
-that comes first by (doc_id, line number) stays.  Candidates are found by
-segments: a line is split into ``max_edits + 1`` of them, and any line that near
-contains at least one unchanged, close to its place.  Each line therefore
-offers its own segments under its length, and looks up the substrings that
-could match the segments of equally long and slightly shorter lines.  What is
-found is verified with an edit distance that holds a band of the matrix in the
-bits of a number.
+Of equal lines, the one that comes first by (doc_id, line number) stays.  A long
+line also goes if it is near an earlier line that stays; how many edits that
+allows grows with the length of the shorter line (``CLASSES``).  Candidates are
+found by segments: a line has one more of them than edits are allowed, so any
+line that near contains at least one unchanged, close to its place from the
+start or from the end.  Each line offers its own segments under a bucket of
+lengths, and looks up the substrings that could match those of equally long and
+slightly shorter lines.  What is found is verified by its edit distance.
 
 Everything runs in DataFrame expressions.  Only hashes travel through the join.
 Null texts have no lines and blank lines always stay.  Rows that agree in
@@ -16,14 +16,17 @@ doc_id and text count as one document and keep the same lines.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsentinel.session import materialize
 
-MAX_EDITS = 1
-# Lines shorter than this are only compared for equality.
-MIN_FUZZY_CHARS = 24
+# From which length on how many edits are allowed, and the width of a bucket of lengths there, which is no
+# smaller than the edits and divides both ends of the class. Shorter lines are only compared for equality.
+CLASSES = [(24, 1, 8), (64, 2, 16), (128, 3, 16), (256, 4, 32), (512, 6, 32), (1024, 8, 64)]
+MIN_FUZZY_CHARS = CLASSES[0][0]
 # Letters whose counts' parities are compared before any text is: an edit changes at most two.
 PARITY_LETTERS = "rdlucmgb"
 # A stored id list of up to this many rows (some 30 MB) is broadcast; a longer one is joined by shuffling.
@@ -44,91 +47,68 @@ def _lines(docs: DataFrame) -> DataFrame:
         F.xxhash64("line").alias("hash"), F.length("line").alias("size"), "line")
 
 
+def _per_class(size: Column, value: Callable[[int, int], Column]) -> Column:
+    """``value`` of the edits and bucket width that hold for a length; null for short lines."""
+    out = F.lit(None)
+    for least, edits, width in CLASSES:
+        out = F.when(size >= least, value(edits, width)).otherwise(out)
+    return out
+
+
+def allowed_edits(size: Column) -> Column:
+    return _per_class(size, lambda edits, width: F.lit(edits))
+
+
+def _slots(edits: int, sought: bool) -> Column:
+    """Where segments stand: at ``end`` times the line's length plus ``count`` segments plus ``shift``."""
+    slots = []
+    for number in range(edits + 1):
+        # So many edits can lie before the segment, and so many behind it; the nearer end moves it less.
+        before, behind = number, edits - number
+        end, count, most = (0, number, before) if before <= behind else (1, -behind - 1, behind)
+        slots += [(number, end, count, shift) for shift in (range(-most, most + 1) if sought else [0])]
+    return F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(("number", "end", "count", "shift"), s)]) for s in slots])
+
+
+def _keys(length: str, sought: bool) -> Column:
+    """Hashes of a line's substrings at the places of segments in lines of the bucket that ``length`` is in."""
+    bucket, segment = F.col(f"{length}_bucket"), F.col(f"{length}_segment")
+    return F.transform(_per_class(F.col(length), lambda edits, width: _slots(edits, sought)), lambda s: F.xxhash64(
+        s["number"], bucket, F.substring("line", s["end"] * F.col("size") + s["count"] * segment + s["shift"] + 1, segment)))
+
+
+def _with_keys(lines: DataFrame) -> DataFrame:
+    """``lines`` plus the keys that each offers (``own``) and looks up (``sought``); null for short lines."""
+    def bucketed(rows: DataFrame, length: str) -> DataFrame:
+        size = F.col(length)
+        rows = rows.withColumn(f"{length}_bucket", _per_class(size, lambda edits, width: size - size % width))
+        return rows.withColumn(f"{length}_segment", F.floor(
+            F.col(f"{length}_bucket") / (allowed_edits(size) + 1)).cast("int"))
+
+    # The longest line of the bucket below may be near enough, too.
+    rows = bucketed(bucketed(lines, "size").withColumn("below", F.col("size_bucket") - 1), "below")
+    near = F.col("size") - F.col("below") <= allowed_edits(F.col("below"))
+    return rows.select(*lines.columns, _keys("size", False).alias("own"), F.concat(
+        _keys("size", True), F.when(near, _keys("below", True)).otherwise(F.array().cast("array<bigint>"))).alias("sought"))
+
+
+def within_edits(a: Column, b: Column, max_edits: int | Column) -> Column:
+    """Whether the edit distance of two texts is at most ``max_edits``."""
+    return F.call_function("levenshtein", a, b, max_edits if isinstance(max_edits, Column) else F.lit(max_edits)) >= 0
+
+
 def _segment(size: Column, number: int, count: int) -> tuple[Column, Column]:
     """(start from 1, length) of a segment of a line of ``size`` characters."""
     start = F.floor(size * number / count).cast("int")
     return start + 1, F.floor(size * (number + 1) / count).cast("int") - start
 
 
-def _keys(max_edits: int) -> tuple[list[Column], list[Column]]:
-    """Hashes of a line's own segments, and of the substrings to look up."""
-    line, size, count = F.col("line"), F.col("size"), max_edits + 1
-
-    def key(length: Column, number: int, shift: int) -> Column:
-        start, width = _segment(length, number, count)
-        return F.xxhash64(F.lit(number), length, F.substring(line, start + shift, width))
-
-    own = [key(size, number, 0) for number in range(count)]
-    sought = []
-    for shorter in range(max_edits + 1):
-        for number in range(count):
-            # So far can edits before the segment, and those behind it, have moved it.
-            least = max(-number, shorter - (max_edits - number))
-            most = min(number, shorter + (max_edits - number))
-            sought += [key(size - shorter, number, shift) for shift in range(least, most + 1)]
-    return own, sought
-
-
-def within_edits(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether two texts at least ``max_edits`` long, and no further apart in length, are that near.
-
-    Bit k of the band stands for the row ``k - max_edits`` below the diagonal;
-    the column state is the rows where the distance rises and where it falls.
-    """
-    band, top = (1 << (2 * max_edits + 1)) - 1, 2 * max_edits
-    last_full = F.length(a) - max_edits
-    letters, others = F.split(a, ""), F.split(b, "")
-    # Beside each letter of ``b``, the letters of ``a`` that the band pairs it with.
-    facing = [F.concat(F.array_repeat(F.lit(""), -shift), letters) if shift < 0 else F.slice(letters, shift + 1, F.length(a))
-              for shift in range(-max_edits, max_edits + 1)]
-    columns = F.slice(F.arrays_zip(F.sequence(F.lit(0), F.length(b) - 1), F.slice(others, 1, F.length(b)), *facing),
-                      1, F.length(b))
-
-    def step(state: Column, column: Column) -> Column:
-        rise, fall, at, letter = state["rise"], state["fall"], column["0"], column["1"]
-        same = F.lit(0)
-        for k in range(2 * max_edits + 1):
-            same = same + F.when(column[str(k + 2)] == letter, 1 << k).otherwise(0)
-        packed = F.struct(rise.alias("rise"), fall.alias("fall"), state["edits"].alias("edits"), same.alias("same"))
-
-        def diagonal(s: Column) -> Column:
-            zero = (s["same"].bitwiseAND(s["rise"]) + s["rise"]).bitwiseXOR(s["rise"]) \
-                .bitwiseOR(s["same"]).bitwiseOR(s["fall"]).bitwiseAND(F.lit(band))
-            return F.struct(s["rise"].alias("rise"), s["fall"].alias("fall"), s["edits"].alias("edits"), zero.alias("zero"))
-
-        def across(s: Column) -> Column:
-            up = s["fall"].bitwiseOR(F.bitwise_not(s["zero"].bitwiseOR(s["rise"])).bitwiseAND(F.lit(band)))
-            return F.struct(s["edits"].alias("edits"), s["zero"].alias("zero"), up.alias("up"),
-                            s["zero"].bitwiseAND(s["rise"]).alias("down"))
-
-        def down(s: Column) -> Column:
-            past = at - last_full  # from here on the last row is followed, not the band's edge
-            bit = F.lit(top - 1) - past
-            follow = F.lit(0)
-            for k in range(top):
-                change = F.shiftright(s["up"], k).bitwiseAND(F.lit(1)) - F.shiftright(s["down"], k).bitwiseAND(F.lit(1))
-                follow = F.when(bit == k, change).otherwise(follow)
-            edge = F.lit(1) - F.shiftright(s["zero"], top).bitwiseAND(F.lit(1))
-            half = F.shiftright(s["zero"], 1)
-            return F.struct(
-                s["down"].bitwiseOR(F.bitwise_not(half.bitwiseOR(s["up"])).bitwiseAND(F.lit(band))).alias("rise"),
-                half.bitwiseAND(s["up"]).alias("fall"),
-                (s["edits"] + F.when(past < 0, edge).otherwise(follow)).alias("edits"))
-
-        # Each inner transform names an intermediate result, so that it is computed once.
-        return F.get(F.transform(F.transform(F.transform(F.array(packed), diagonal), across), down), F.lit(0))
-
-    start = F.struct(F.lit(((1 << (max_edits + 1)) - 1) << max_edits).alias("rise"), F.lit(0).alias("fall"),
-                     F.lit(max_edits).alias("edits"))
-    return F.aggregate(columns, start, step)["edits"] <= max_edits
-
-
-def may_be_within(a: Column, b: Column, max_edits: int) -> Column:
+def may_be_within(a: Column, b: Column, max_edits: int | Column) -> Column:
     """Whether all but ``max_edits`` stretches of ``a`` occur in ``b`` near their place, as they must."""
     missing = F.lit(0)
     for number in range(STRETCHES):
         start, width = _segment(F.length(a), number, STRETCHES)
-        around = F.substring(b, F.greatest(start - max_edits, F.lit(1)), width + 2 * max_edits)
+        around = F.substring(b, F.greatest(start - max_edits, F.lit(1)), width + max_edits * 2)
         missing = missing + (~F.contains(around, F.substring(a, start, width))).cast("int")
     return missing <= max_edits
 
@@ -138,16 +118,16 @@ def _small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
-def _near_lines(lines: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
-    """(hash, size) of lines that have an earlier line within ``max_edits``."""
+def _near_pairs(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """(hash, size, other_hash, other_size) of distinct lines that are near each other, the shorter one first."""
     long = distinct.where(F.col("size") >= MIN_FUZZY_CHARS)
-    offered = long.select("hash", "size", "first", "parity", F.explode("own").alias("key"))
-    sought = long.select(*(F.col(c).alias(f"other_{c}") for c in ("hash", "size", "first", "parity")),
-                         F.explode("sought").alias("key"))
+    offered = long.select(*LINE, "parity", F.explode("own").alias("key"))
+    sought = long.select(*(F.col(c).alias(f"other_{c}") for c in (*LINE, "parity")), F.explode("sought").alias("key"))
+    edits = allowed_edits(F.col("size"))
     found = offered.join(sought, "key").where(
-        (F.col("size").between(F.col("other_size") - max_edits, F.col("other_size")))
+        F.col("size").between(F.col("other_size") - edits, F.col("other_size"))
         & ((F.col("size") < F.col("other_size")) | (F.col("hash") < F.col("other_hash")))
-        & (F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2 * max_edits)
+        & (F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= edits * 2)
     ).drop("key", "parity", "other_parity")
     pairs = materialize(found.distinct(), "line-pairs")
     ends = F.explode(F.array(F.struct("hash", "size"), F.struct(F.col("other_hash").alias("hash"),
@@ -155,31 +135,46 @@ def _near_lines(lines: DataFrame, distinct: DataFrame, max_edits: int) -> DataFr
     wanted = materialize(pairs.select(ends.alias("end")).select("end.*").distinct(), "line-ids")
     texts = materialize(lines.select(*LINE, "line").join(_small(wanted), LINE).dropDuplicates(LINE), "line-texts")
     other = texts.select(F.col("hash").alias("other_hash"), F.col("size").alias("other_size"), F.col("line").alias("other"))
-    near = (pairs.join(texts, LINE).join(other, ["other_hash", "other_size"])
-            .where(F.when(may_be_within(F.col("line"), F.col("other"), max_edits),
-                          within_edits(F.col("line"), F.col("other"), max_edits)).otherwise(False)))
-    later = F.col("first") > F.col("other_first")
-    return near.select(F.when(later, F.col("hash")).otherwise(F.col("other_hash")).alias("hash"),
-                       F.when(later, F.col("size")).otherwise(F.col("other_size")).alias("size")).distinct()
-
-
-def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    return (pairs.join(texts, LINE).join(other, ["other_hash", "other_size"])
+            .where(F.when(may_be_within(F.col("line"), F.col("other"), edits),
+                          within_edits(F.col("line"), F.col("other"), edits)).otherwise(False))
+            .select(*LINE, "other_hash", "other_size"))
+
+
+def _near_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """(hash, size) of lines that are near an earlier line that stays."""
+    first = distinct.select(F.struct(*LINE).alias("id"), "first")
+    pairs = _near_pairs(lines, distinct).select(
+        F.struct(*LINE).alias("a"), F.struct(F.col("other_hash").alias("hash"), F.col("other_size").alias("size")).alias("b"))
+    placed = (pairs.join(first.select(F.col("id").alias("a"), F.col("first").alias("a_first")), "a")
+              .join(first.select(F.col("id").alias("b"), F.col("first").alias("b_first")), "b"))
+    later = F.col("a_first") > F.col("b_first")
+    open_pairs = materialize(placed.select(F.when(later, F.col("a")).otherwise(F.col("b")).alias("later"),
+                                           F.when(later, F.col("b")).otherwise(F.col("a")).alias("earlier")), "near-lines")
+    gone = open_pairs.select("later").limit(0)
+    # A line without an earlier one near it stays, and what is near it goes; then the rest is looked at again.
+    while not open_pairs.isEmpty():
+        stay = open_pairs.select("earlier").distinct().join(
+            open_pairs.select(F.col("later").alias("earlier")), "earlier", "left_anti")
+        found = materialize(open_pairs.join(stay, "earlier", "left_semi").select("later").distinct(), "near-gone")
+        gone = gone.unionByName(found)
+        open_pairs = materialize(open_pairs.join(found, "later", "left_anti").join(
+            found.select(F.col("later").alias("earlier")), "earlier", "left_anti"), "near-lines")
+    return gone.select("later.*")
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, removed): per document that has any, the numbers from 0 of its repeated lines, sorted."""
     lines = _lines(docs)
-    own, sought = _keys(max_edits)
     parity = F.lit(0)
     for bit, letter in enumerate(PARITY_LETTERS):
         odd = (F.col("size") - F.length(F.replace("line", F.lit(letter), F.lit("")))).bitwiseAND(F.lit(1))
         parity = parity + F.shiftleft(odd, bit)
-    keys = [k.alias(f"k{i}") for i, k in enumerate([*own, *sought])]
-    # Plain long columns keep the aggregate free of arrays; equal lines have equal keys.
-    distinct = lines.select("place", *LINE, parity.alias("parity"), *keys).groupBy(*LINE).agg(
-        F.min("place").alias("first"), F.count(F.lit(1)).alias("times"), F.first("parity").alias("parity"),
-        *(F.first(f"k{i}").alias(f"k{i}") for i in range(len(keys))))
-    distinct = materialize(distinct.select(
-        *LINE, "first", "times", "parity", F.array(*(f"k{i}" for i in range(len(own)))).alias("own"),
-        F.array(*(f"k{i}" for i in range(len(own), len(keys)))).alias("sought")), "lines")
-    near = _near_lines(lines, distinct, max_edits).withColumn("near", F.lit(True))
+    # Equal lines have equal keys.
+    distinct = materialize(_with_keys(lines).select("place", *LINE, parity.alias("parity"), "own", "sought").groupBy(*LINE).agg(
+        F.min("place").alias("first"), F.count(F.lit(1)).alias("times"),
+        *(F.first(c).alias(c) for c in ("parity", "own", "sought"))), "lines")
+    near = _near_lines(lines, distinct).withColumn("near", F.lit(True))
     marked = (distinct.select(*LINE, "first", "times").join(near, LINE, "left")
               .where((F.col("times") > 1) | F.col("near")).drop("times"))
     gone = lines.select("place", *LINE).join(marked, LINE).where(
@@ -188,21 +183,21 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
         F.array_sort(F.collect_set("place.line_no")).alias("removed"))
 
 
-def _with_removed(docs: DataFrame, max_edits: int) -> DataFrame:
+def _with_removed(docs: DataFrame) -> DataFrame:
     """(doc, removed): each row of ``docs`` as a struct, whatever its columns are called, and its repeated lines."""
     same = (F.xxhash64("doc.text") == F.col("text_hash")) & F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))
-    return docs.select(F.struct("*").alias("doc")).join(repeated_lines(docs, max_edits), same, "left").select(
+    return docs.select(F.struct("*").alias("doc")).join(repeated_lines(docs), same, "left").select(
         "doc", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
 
 
-def removed_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def removed_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, n_lines, n_removed, removed_lines) of every row of ``docs`` (doc_id, text)."""
-    return _with_removed(docs.select("doc_id", "text"), max_edits).select(
+    return _with_removed(docs.select("doc_id", "text")).select(
         "doc.doc_id", F.coalesce(F.size(F.split("doc.text", "\n")), F.lit(0)).alias("n_lines"),
         F.size("removed").alias("n_removed"), F.col("removed").alias("removed_lines"))
 
 
-def without_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``; a document may be left with an empty text."""
     lines, removed = F.split("doc.text", "\n"), F.col("removed")
     # The stretches between removed lines, each copied at once.
@@ -210,5 +205,5 @@ def without_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataF
                            lambda a, b: F.struct((a + 2).alias("start"), (b - a - 1).alias("length")))
     left = F.array_join(F.flatten(F.transform(stretches, lambda s: F.slice(F.col("lines"), s["start"], s["length"]))), "\n")
     text = F.when(F.size("removed") > 0, left).otherwise(F.col("doc.text"))
-    return _with_removed(docs, max_edits).withColumn("lines", lines).select(
+    return _with_removed(docs).withColumn("lines", lines).select(
         *[(text if c == "text" else F.col("doc").getField(c)).alias(c) for c in docs.columns])

@@ -169,6 +169,30 @@ def test_line_dedup(spark, none):
     assert line_dedup.removed_lines(none).count() == 0
 
 
+def test_near_lines_equal_a_plain_search(spark):
+    def allowed(size):
+        return max((edits for least, edits, _ in line_dedup.CLASSES if size >= least), default=0)
+
+    lines, want = [], []
+    for size in (20, 30, 63, 66, 100, 129, 200, 257, 400, 513, 1026):
+        # Unrelated lines are never near, so each family is searched on its own.
+        line = "".join(random.choice("abcdefgh ") for _ in range(size - 1)) + "."
+        family, stay = [line, "  " + line], []
+        for _ in range(12 if size < 300 else 3):  # also copies of copies, so that chains arise
+            letters = list(random.choice(family))
+            for _ in range(random.randint(1, allowed(size) + 2)):
+                letters[random.randrange(len(letters))] = random.choice(["", "x", "yz"])
+            family.append("".join(letters))
+        for number, line in enumerate(family, len(lines)):
+            if line in stay or any(edits(line, o) <= allowed(min(len(line), len(o))) for o in stay):
+                want.append(number)
+            else:
+                stay.append(line)
+        lines += family
+    found = line_dedup.removed_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert sorted(r["doc_id"] for r in found.where("n_removed > 0").collect()) == want
+
+
 def test_quality_rules(docs, none):
     found = {r["doc_id"]: r for r in quality_rules.apply_rules(docs).collect()}
     assert found[0]["base_failed"] and found[1]["n_words"] == 0 and not found[1]["kept"]
