@@ -162,7 +162,10 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[Logistic, Logistic]:
                 names=["doc_id", "label", "content", "metadata"])
 
     rows = (docs.select(F.col("doc_id").cast("long"), "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
-            .mapInArrow(run, "doc_id long, label int, content binary, metadata binary").toArrow().to_pylist())
+            .mapInArrow(run, "doc_id long, label int, content binary, metadata binary")
+            # One row per id, however often the table repeats it.
+            .groupBy("doc_id").agg(F.min(F.struct("content", "metadata", "label")).alias("row"))
+            .select("doc_id", "row.*").toArrow().to_pylist())
     rows.sort(key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), r["doc_id"], r["content"]))
     views = tuple(np.stack([np.frombuffer(r[v], np.float32) for r in rows]) if rows else np.empty((0, 1))
                   for v in ("content", "metadata"))

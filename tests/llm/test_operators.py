@@ -250,6 +250,14 @@ def test_quality_model_on_held_out_labels(spark):
     assert len(found) == 302 and all((found[i] >= 0.5) == (i % 3 > 0) for i in range(200, 300))
 
 
+def test_quality_model_learns_from_one_row_per_id(spark, monkeypatch):
+    rows = [(i % 40, prose(20), "en", "a") for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    monkeypatch.setattr(quality_model, "co_train", lambda views, labels: (len(views[0]), len(labels)))
+    assert quality_model.learn(table, labels) == (40, 40)
+
+
 def test_license_scan(spark, none):
     mit = "Copyright (c) 2020 Somebody\n\n" + licenses.MIT.upper().replace(", ", " ,  ")
     rows = [(1, mit), (2, "Prose.\nReleased under the  MIT licence\nMore."), (3, None), (4, "MIT"), (2, "Prose.")]
