@@ -30,6 +30,8 @@ from flowsentinel.llm.text_chunks import text_slices
 # Bounds of what is learned from: documents per language, and bytes of text in all.
 SAMPLE_DOCUMENTS = 60
 SAMPLE_BYTES = 16_384
+# Places of a text, evenly spread, that its share of the sample is taken from.
+PLACES = 3
 STRETCH = 512
 UNKNOWN = "und"
 
@@ -141,23 +143,32 @@ def learn_samples(docs: DataFrame, labelled: Column) -> tuple[tuple[str, bytes],
     """Per language, normalised text of some rows of ``docs`` (doc_id, text, lang) where ``labelled`` holds.
 
     Takes the ``SAMPLE_DOCUMENTS`` rows of each language whose ids hash
-    lowest and that have text, and ``SAMPLE_BYTES`` of their text in all.
+    lowest and that have text, one per id, and ``SAMPLE_BYTES`` of their text
+    in all: equal shares, from places spread over each whole text.
     """
     lowest = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (docs.where(labelled & F.col("lang").isNotNull() & (F.length("text") > 0))
-              .select("doc_id", "lang", F.row_number().over(lowest).alias("place"))
-              .where(F.col("place") <= SAMPLE_DOCUMENTS).select("doc_id", "lang").distinct())
-    share = 4 * SAMPLE_BYTES // SAMPLE_DOCUMENTS
-    rows = (docs.join(chosen, ["doc_id", "lang"], "left_semi")
-            .select("doc_id", "lang", F.substring("text", 1, share).alias("text")).collect())
+              .select("doc_id", "lang").distinct().withColumn("place", F.row_number().over(lowest))
+              .where(F.col("place") <= SAMPLE_DOCUMENTS).drop("place"))
+    most, part = 4 * SAMPLE_BYTES // SAMPLE_DOCUMENTS // PLACES, F.length("text") / PLACES
+    width = F.least(F.ceil(part), F.lit(most)).cast("int")
+    pieces = F.array(*[F.substring("text", F.greatest(F.floor(part * i + (part - width) / 2), F.lit(0)).cast("int") + 1, width)
+                       for i in range(PLACES)])
+    rows = (docs.where(F.length("text") > 0).join(chosen, ["doc_id", "lang"], "left_semi")
+            .groupBy("doc_id", "lang").agg(F.min(pieces).alias("pieces")).collect())
     found: dict[str, list[str]] = {}
-    for row in sorted(rows, key=lambda r: (r["lang"], r["doc_id"], r["text"])):
-        found.setdefault(row["lang"], []).append(row["text"])
+    for row in sorted(rows, key=lambda r: (r["lang"], r["doc_id"])):
+        found.setdefault(row["lang"], []).extend(row["pieces"])
     samples = []
     for language, texts in found.items():
-        data, _ = normalise(pa.array([" ".join(texts)], pa.large_string()))
-        if len(data):
-            samples.append((language, data[:SAMPLE_BYTES].tobytes()))
+        data, bounds = normalise(pa.array([f"{text} " for text in texts], pa.large_string()))
+        sizes, left, takes = np.diff(bounds), SAMPLE_BYTES, {}
+        for done, at in enumerate(np.argsort(sizes, kind="stable")):  # what short pieces leave over goes to longer ones
+            takes[at] = min(int(sizes[at]), left // (len(sizes) - done))
+            left -= takes[at]
+        sample = b"".join(data[bounds[i]:bounds[i] + takes[i]].tobytes() for i in range(len(sizes)))
+        if sample:
+            samples.append((language, sample))
     return tuple(samples)
 
 

@@ -231,6 +231,15 @@ def test_language_id_on_held_out_text(spark, docs):
     assert {r["lang_pred"] for r in language_id.identify(docs, ()).collect()} == {"und"}
 
 
+def test_language_sample_takes_all_documents_past_their_openings(spark):
+    names = ["".join(random.choices("abcdefghij", k=8)) for _ in range(language_id.SAMPLE_DOCUMENTS)]
+    rows = [(i, "the same header " * 100 + f"{name} " * 900, "aa") for i, name in enumerate(names)]
+    table = spark.createDataFrame(rows + rows[:5] * 3, "doc_id long, text string, lang string")
+    (_, sample), = language_id.learn_samples(table, F.lit(True))
+    assert language_id.SAMPLE_BYTES * 0.9 < len(sample) <= language_id.SAMPLE_BYTES
+    assert all(name.encode() in sample for name in names) and sample.count(b"header") < 400
+
+
 def test_automaton_knows_exactly_the_substrings():
     data = bytes(random.choice(b"abc") for _ in range(60))
     moves = language_id.suffix_automaton(data)
