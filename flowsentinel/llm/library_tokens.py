@@ -33,6 +33,12 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def tokenizer_model(name: str, folder: str | None = None) -> bytes:
+    """The content of sentence-piece model ``name`` in ``folder`` (default: the environment's TOKENIZER_DIR)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def byte_characters() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

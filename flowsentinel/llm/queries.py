@@ -6,19 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentinel.llm import (
-    graph_index, language_id, licenses, line_dedup, packing, quality_model, quality_rules, rank_bpe, simhash, token_files,
+    alignment, graph_index, importance, language_id, licenses, line_dedup, packing, quality_model, quality_rules,
+    rank_bpe, simhash, substring_dedup, token_files,
 )
-from flowsentinel.llm.library_tokens import tokenizer_json
+from flowsentinel.llm.library_tokens import tokenizer_json, tokenizer_model
 from flowsentinel.session import materialize, scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 1024
 SEQUENCE_END_ID = 2
 FILE_END_ID = 1
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 NEIGHBOURS = 10
+DRAWN_PERCENT = 5
+MIN_DRAWN_WORDS = 20
+DRAW_SEED = 42
+PASSAGE_WORDS = 50
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -93,3 +99,26 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_line_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines of every document that repeat an earlier line of the corpus."""
     return line_dedup.removed_lines(read_table(spark, sf_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Likeness of every document to the benchmark texts, and the rank of those drawn for it."""
+    found = importance.draw(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"),
+                            DRAWN_PERCENT, MIN_DRAWN_WORDS, DRAW_SEED)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    found = alignment.aligned_documents(
+        read_table(spark, sf_dir, "documents"), tokenizer_json(BYTE_TOKENIZER), tokenizer_model(PIECE_TOKENIZER))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    stored = materialize(found.withColumn("groups_sha256", digest).drop("groups"), "aligned-documents")
+    return alignment.count_links(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document in passages that an earlier document holds, and a digest of the rest."""
+    found = substring_dedup.without_repeated_passages(read_table(spark, sf_dir, "documents"), PASSAGE_WORDS)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))

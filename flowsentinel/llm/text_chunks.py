@@ -37,6 +37,19 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         row = stop
 
 
+def word_blocks(text: bytes, overlap: int, size: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
+    """(repeated, words) for stretches of a text; the first ``repeated`` words are the last of the stretch before."""
+    words, at = [], 0
+    while at < len(text):
+        end = text.find(b" ", at + size)
+        end = len(text) if end < 0 else end
+        words = words[max(len(words) - overlap, 0):]
+        repeated = len(words)
+        words += text[at:end].split()
+        yield repeated, words
+        at = end
+
+
 def _cuts(data: np.ndarray) -> np.ndarray:
     """Positions of ASCII white space behind other characters, and of marks behind ASCII letters.
 
