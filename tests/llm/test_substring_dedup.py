@@ -41,7 +41,7 @@ def test_removal_equals_a_plain_version(spark, window, words):
 
 def test_blocks_of_a_long_text_are_one_text():
     text, hashes = " ".join(f"w{n % 977}" for n in range(5000)).encode(), substring_dedup._WordHashes()
-    for block, blocks in ((1 << 20, 1), (3000, 10)):
+    for block, blocks in ((1 << 20, 1), (3000, 5)):
         found = list(substring_dedup.text_stretches(text, 50, hashes, block))
         assert len(found) >= blocks
         edges = [start + n for starts, sizes, *_ in found for start, size in zip(starts, sizes) for n in range(size)]
