@@ -7,8 +7,8 @@ of a group whose bytes overlap are linked.
 Both libraries report which part of the text a token stands for.  These spans
 give the cuts directly, except where a character is split among several tokens:
 there each token's own bytes say where it ends.  Neither tokenizer has a token
-that runs from a non-space character into a space, so a text is cut there first
-and each distinct chunk is aligned once.
+that runs from a non-space character into a space, so a text is cut there first,
+and chunks that were not met before are strung together and encoded at once.
 
 Null and empty texts, and texts that the tokens of either side don't spell out
 byte by byte, have no tokens: zeros and an empty ``groups`` text.  Repeated rows
@@ -20,11 +20,11 @@ from __future__ import annotations
 
 import base64
 import functools
-import json
 import os
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +36,10 @@ from flowsentinel.llm.library_tokens import byte_characters
 from flowsentinel.llm.text_chunks import text_slices
 from flowsentinel.session import materialize
 
-# Chunks a worker remembers, and the longest of them.
-REMEMBERED_CHUNKS = 200_000
-REMEMBERED_CHARS = 200
+# Chunks a worker remembers before it starts afresh, about 250 MB.
+REMEMBERED_CHUNKS = 600_000
+# Characters of new chunks that the tokenizers get in one call.
+CALL_CHARS = 1 << 18
 # A table of linked ids of up to this many rows (16 bytes each) is sent to every task; a longer one is joined.
 BROADCAST_PAIRS = 4_000_000
 
@@ -46,46 +47,46 @@ _CUT = re.compile(r"(?<=\S)(?= )")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
-@dataclass
-class Aligned:
+class Aligned(NamedTuple):
     """The tokens of a chunk: how many, their groups as text, and the linked ids (A's in the upper 32 bits)."""
 
     n_a: int
     n_b: int
     n_groups: int
     groups: str
-    links: list[int]
+    links: bytes
 
 
-def token_ends(text: bytes, spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int] | None:
-    """Byte offsets in ``text`` where ``tokens`` end; None if they don't spell it out.
+def token_ends(starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Byte offsets where tokens of ``sizes`` bytes end, given the text spans that a library reports for them.
 
-    A span that holds exactly the token's bytes is taken as it is.  A token that
-    is only a part of its span, such as one byte of a character, ends where its
-    own bytes do.
+    A span as long as its token is taken as it is.  Other tokens are only a part
+    of a character, and end where the bytes since the last such span do.
     """
-    ends, at = [], 0
-    for (start, end), token in zip(spans, tokens):
-        at = end if start == at and text[start:end] == token else at + len(token)
-        ends.append(at)
-    return ends if b"".join(tokens) == text else None
-
-
-def align(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> Aligned:
-    """Groups and links of two token sequences that end at the given offsets of one text."""
-    links, groups, a_from, b_from, a, b = [], [], 0, 0, 0, 0
-    while a < len(a_ids):
-        links.append(a_ids[a] << 32 | b_ids[b])
-        a_end, b_end = a_ends[a], b_ends[b]
-        a, b = a + (a_end <= b_end), b + (b_end <= a_end)
-        if a_end == b_end:
-            groups.append(",".join(map(str, a_ids[a_from:a])) + "|" + ",".join(map(str, b_ids[b_from:b])))
-            a_from, b_from = a, b
-    return Aligned(len(a_ids), len(b_ids), len(groups), ";".join(groups), links)
+    own = np.cumsum(sizes)
+    last = np.maximum.accumulate(np.where(ends - starts == sizes, np.arange(1, len(sizes) + 1), 0))
+    return own + np.concatenate(([0], ends - own))[last]
+
+
+def align(a_ids: np.ndarray, a_ends: np.ndarray, b_ids: np.ndarray, b_ends: np.ndarray,
+          cuts: np.ndarray) -> list[Aligned]:
+    """The stretches up to each of ``cuts``, offsets where tokens of both sequences end."""
+    ends = np.union1d(a_ends, b_ends)  # between two neighbours of these lies one token of each side
+    a, b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+    links = (a_ids[a] << 32 | b_ids[b]).astype("<i8").tobytes()
+    both = np.flatnonzero((a_ends[a] == ends) & (b_ends[b] == ends))
+    a_stops, b_stops = (a[both] + 1).tolist(), (b[both] + 1).tolist()
+    a_text, b_text = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist()))
+    groups = [",".join(a_text[i:j]) + "|" + ",".join(b_text[k:m])
+              for i, j, k, m in zip([0, *a_stops], a_stops, [0, *b_stops], b_stops)]
+    bounds = np.stack([np.searchsorted(found, cuts, side="right") for found in (a_ends, b_ends, ends[both], ends)], axis=1)
+    sizes = np.diff(bounds, axis=0, prepend=0).tolist()
+    return [Aligned(n_a, n_b, n, ";".join(groups[g - n:g]), links[8 * (e - m):8 * e])
+            for (n_a, n_b, n, m), (_, _, g, e) in zip(sizes, bounds.tolist())]
 
 
 class ChunkAligner:
-    """Aligns chunks that start with a space, and remembers the short ones."""
+    """Aligns chunks that start with a space, many new ones in one call, and remembers them."""
 
     def __init__(self, a_json: str, b_model: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -96,43 +97,55 @@ class ChunkAligner:
         self.a.no_padding()
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=b_model)
-        settings, to_byte = json.loads(a_json), byte_characters()
-        self.a_bytes = {i: bytes(to_byte[c] for c in t) for t, i in settings["model"]["vocab"].items()
-                        if all(c in to_byte for c in t)}
-        pieces = map(self.b.id_to_piece, range(self.b.vocab_size()))
+        to_byte = byte_characters()
+        self.a_bytes = [bytes(map(to_byte.__getitem__, self.a.id_to_token(i))) for i in range(self.a.get_vocab_size())]
         self.b_bytes = [bytes([int(m[1], 16)]) if (m := _BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode()
-                        for p in pieces]
+                        for p in map(self.b.id_to_piece, range(self.b.vocab_size()))]
         self.known: dict[str, Aligned | None] = {}
 
-    def _a_tokens(self, chunk: str, data: bytes) -> tuple[list[int], list[int] | None]:
-        found = self.a.encode(chunk, add_special_tokens=False)
-        spans = found.offsets
-        if len(data) != len(chunk):  # offsets count characters
-            starts = [0]
-            for character in chunk:
-                starts.append(starts[-1] + len(character.encode()))
-            spans = [(starts[start], starts[end]) for start, end in spans]
-        return found.ids, token_ends(data, spans, [self.a_bytes[i] for i in found.ids])
-
-    def _b_tokens(self, chunk: str, data: bytes) -> tuple[list[int], list[int] | None]:
-        # The library puts a space of its own in front, which its byte offsets leave out.
-        pieces = self.b.encode(chunk[1:], return_type="proto").pieces if len(chunk) > 1 else []
-        ids = [p.id for p in pieces] or [self.b.piece_to_id("▁")]
-        spans = [(p.begin + 1 if n else 0, p.end + 1) for n, p in enumerate(pieces)] or [(0, 1)]
-        return ids, token_ends(data, spans, [self.b_bytes[i] for i in ids])
-
-    def __call__(self, chunk: str) -> Aligned | None:
-        """The chunk's tokens; None if those of either side don't spell it out."""
-        if chunk not in self.known:
-            data = chunk.encode()
-            (a_ids, a_ends), (b_ids, b_ends) = self._a_tokens(chunk, data), self._b_tokens(chunk, data)
-            found = align(a_ids, a_ends, b_ids, b_ends) if a_ends and b_ends else None
-            if len(chunk) > REMEMBERED_CHARS:
-                return found
-            if len(self.known) >= REMEMBERED_CHUNKS:
-                self.known.clear()
-            self.known[chunk] = found
-        return self.known[chunk]
+    def _a_tokens(self, text: str) -> tuple[list[int], np.ndarray]:
+        """Ids and byte spans, which the library counts in characters."""
+        found = self.a.encode(text, add_special_tokens=False)
+        spans = np.fromiter(chain.from_iterable(found.offsets), np.int64).reshape(-1, 2)
+        if not text.isascii():
+            points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+            widths = 1 + (points > 0x7F).astype(np.int64) + (points > 0x7FF) + (points > 0xFFFF)
+            spans = np.concatenate(([0], np.cumsum(widths)))[spans]
+        return found.ids, spans
+
+    def _b_tokens(self, text: str) -> tuple[list[int], np.ndarray]:
+        """Ids and byte spans; the library puts a space of its own in front, which its spans leave out."""
+        if text == " ":
+            return [self.b.piece_to_id("▁")], np.array([[0, 1]])
+        pieces = self.b.encode(text[1:], return_type="proto").pieces
+        spans = np.array([(p.begin, p.end) for p in pieces], np.int64) + 1
+        spans[0, 0] = 0
+        return [p.id for p in pieces], spans
+
+    def _align(self, chunks: list[str]) -> list[Aligned | None]:
+        """The tokens of each chunk; None where those of either side don't spell it out."""
+        text = "".join(chunks)
+        data, sides = text.encode(), []
+        for (ids, spans), spelled in ((self._a_tokens(text), self.a_bytes), (self._b_tokens(text), self.b_bytes)):
+            tokens = [spelled[i] for i in ids]
+            if b"".join(tokens) != data:
+                return [None] if len(chunks) == 1 else [self._align([chunk])[0] for chunk in chunks]
+            sides += [np.array(ids, np.int64), token_ends(*spans.T, np.fromiter(map(len, tokens), np.int64, len(tokens)))]
+        return align(*sides, np.cumsum([len(chunk.encode()) for chunk in chunks]))
+
+    def __call__(self, chunks: list[str]) -> list[Aligned | None]:
+        """The tokens of distinct ``chunks``."""
+        if len(self.known) > REMEMBERED_CHUNKS:
+            self.known = {}
+        fresh, size = [], 0
+        for chunk in [*(c for c in chunks if c not in self.known), None]:
+            if fresh and (chunk is None or size > CALL_CHARS):
+                self.known.update(zip(fresh, self._align(fresh)))
+                fresh, size = [], 0
+            if chunk is not None:
+                fresh.append(chunk)
+                size += len(chunk)
+        return [self.known[chunk] for chunk in chunks]
 
 
 @functools.lru_cache(maxsize=2)
@@ -142,6 +155,25 @@ def _aligner(a_json: str, b_model: str) -> ChunkAligner:
     return ChunkAligner(a_json, base64.b64decode(b_model))
 
 
+def _aligned_texts(aligner: ChunkAligner, texts: list[str]) -> Iterator[tuple]:
+    """Token, group and link counts, groups, and distinct links with their numbers, of each text."""
+    split = [_CUT.split(" " + text) if text else [] for text in texts]
+    coded = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
+    found = aligner(coded.dictionary.to_pylist())
+    spelled = np.array([f is not None for f in found], bool)
+    found = [f or Aligned(0, 0, 0, "", b"") for f in found]
+    counts = np.array([f[:3] for f in found], np.int64).reshape(-1, 3)
+    groups = np.array([f.groups for f in found], object)
+    links, codes, at = [f.links for f in found], coded.indices.to_numpy(), 0
+    for chunks in split:
+        here = codes[at:at + len(chunks)]
+        at += len(chunks)
+        if not spelled[here].all():
+            here = here[:0]
+        linked = np.frombuffer(b"".join([links[c] for c in here.tolist()]), "<i8")
+        yield *counts[here].sum(axis=0).tolist(), len(linked), ";".join(groups[here]), *np.unique(linked, return_counts=True)
+
+
 def aligned_documents(docs: DataFrame, a_json: str, b_model: bytes) -> DataFrame:
     """(doc_id, n_a, n_b, n_groups, n_links, groups, pairs, times) of every row of ``docs`` (doc_id, text).
 
@@ -154,19 +186,9 @@ def aligned_documents(docs: DataFrame, a_json: str, b_model: bytes) -> DataFrame
         aligner = _aligner(a_json, packed_model)
         for batch in batches:
             for row, texts in text_slices(batch.column("text")):
-                rows = []
-                for text in texts.to_pylist():
-                    chunks = [aligner(chunk) for chunk in _CUT.split(" " + text)] if text else []
-                    if None in chunks:
-                        chunks = []
-                    links = np.array([link for chunk in chunks for link in chunk.links], np.int64)
-                    pairs, times = np.unique(links, return_counts=True)
-                    rows.append((sum(c.n_a for c in chunks), sum(c.n_b for c in chunks),
-                                 sum(c.n_groups for c in chunks), len(links),
-                                 ";".join([c.groups for c in chunks]), pairs, times))
+                columns = zip(*_aligned_texts(aligner, texts.to_pylist()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, len(texts)),
-                     *(pa.array(column, kind) for column, kind in zip(zip(*rows), types))], names=names)
+                    [batch.column("doc_id").slice(row, len(texts)), *map(pa.array, columns, types)], names=names)
 
     types = [pa.int64()] * 4 + [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64())]
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"]
