@@ -16,6 +16,7 @@ returns to a new place.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,9 @@ def _newest_per_name(landings: DataFrame) -> DataFrame:
     return landings.groupBy("file_name").agg(F.max(order).alias("_last")).select("file_name", "_last.*")
 
 
-def _current_landings(spark: SparkSession, archive_path: str) -> DataFrame:
-    return _newest_per_name(spark.read.schema(LANDING_SCHEMA).parquet(f"{archive_path}/landings"))
+def _current_landings(spark: SparkSession, archive_path: str, before: datetime | None = None) -> DataFrame:
+    landings = spark.read.schema(LANDING_SCHEMA).parquet(f"{archive_path}/landings")
+    return _newest_per_name(landings if before is None else landings.where(F.col("landed_at") < F.lit(before)))
 
 
 def apply_landings(spark: SparkSession, archive_path: str, landings: DataFrame, lines: DataFrame) -> DataFrame:
@@ -63,8 +65,11 @@ def apply_landings(spark: SparkSession, archive_path: str, landings: DataFrame,
     return read_archive(spark, archive_path)
 
 
-def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
-    """The rows of each file's newest landing, with the file's name, id and landing time."""
+def read_archive(spark: SparkSession, archive_path: str, before: datetime | None = None) -> DataFrame:
+    """The rows of each file's newest landing, with the file's name, id and landing time.
+
+    With ``before``, later landings are left out: the archive as it was when they had not been applied.
+    """
     rows = spark.read.schema(ROW_SCHEMA).parquet(f"{archive_path}/flows")
-    return rows.join(_current_landings(spark, archive_path), ["file_id", "update_id"]).select(
+    return rows.join(_current_landings(spark, archive_path, before), ["file_id", "update_id"]).select(
         "file_name", "file_id", "landed_at", *FLOW_COLUMNS)
