@@ -27,8 +27,9 @@ from flowsentinel.session import materialize
 # smaller than the edits and divides both ends of the class. Shorter lines are only compared for equality.
 CLASSES = [(24, 1, 8), (64, 2, 16), (128, 3, 16), (256, 4, 32), (512, 6, 32), (1024, 8, 64)]
 MIN_FUZZY_CHARS = CLASSES[0][0]
-# Letters whose counts' parities are compared before any text is: an edit changes at most two.
-PARITY_LETTERS = "rdlucmgb"
+# Letters that are counted to compare lines before any text is: a replaced letter changes two counts by one, one that
+# is put in or left out changes one count. Each half fits in a 64-bit number.
+COUNTED_LETTERS = ["etaoinsrhldcumfp", "gwybvkzj"]
 # A stored id list of up to this many rows (some 30 MB) is broadcast; a longer one is joined by shuffling.
 BROADCAST_ROWS = 1_000_000
 
@@ -36,13 +37,14 @@ BROADCAST_ROWS = 1_000_000
 STRETCHES = 8
 
 LINE = ["hash", "size"]
+WHITE_SPACE = " \t\r\v\f"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line that isn't blank, with its place and what identifies it."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                        F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return rows.where(F.trim("line") != "").select(
+    return rows.where(F.trim("line", F.lit(WHITE_SPACE)) != "").select(
         F.struct("doc_id", "text_hash", "line_no").alias("place"),
         F.xxhash64("line").alias("hash"), F.length("line").alias("size"), "line")
 
@@ -70,6 +72,16 @@ def _slots(edits: int, sought: bool) -> Column:
     return F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(("number", "end", "count", "shift"), s)]) for s in slots])
 
 
+def _letter_counts(letters: str) -> Column:
+    """Counts of ``letters`` in a line modulo 8, four bits each, that differ in as many bits as the counts do around the circle."""
+    out = F.lit(0).cast("bigint")
+    for place, letter in enumerate(letters):
+        count = F.col("size") - F.length(F.replace("line", F.lit(letter), F.lit("")))
+        code = F.shiftright(F.call_function("shiftleft", F.lit(15), count % 8), 4).bitwiseAND(F.lit(15))
+        out = out.bitwiseOR(F.shiftleft(code.cast("bigint"), 4 * place))
+    return out
+
+
 def _keys(length: str, sought: bool) -> Column:
     """Hashes of a line's substrings at the places of segments in lines of the bucket that ``length`` is in."""
     bucket, segment = F.col(f"{length}_bucket"), F.col(f"{length}_segment")
@@ -121,14 +133,16 @@ def _small(ids: DataFrame) -> DataFrame:
 def _near_pairs(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """(hash, size, other_hash, other_size) of distinct lines that are near each other, the shorter one first."""
     long = distinct.where(F.col("size") >= MIN_FUZZY_CHARS)
-    offered = long.select(*LINE, "parity", F.explode("own").alias("key"))
-    sought = long.select(*(F.col(c).alias(f"other_{c}") for c in (*LINE, "parity")), F.explode("sought").alias("key"))
+    counts = [f"letters_{n}" for n in range(len(COUNTED_LETTERS))]
+    offered = long.select(*LINE, *counts, F.explode("own").alias("key"))
+    sought = long.select(*(F.col(c).alias(f"other_{c}") for c in (*LINE, *counts)), F.explode("sought").alias("key"))
+    apart = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in counts)
     edits = allowed_edits(F.col("size"))
     found = offered.join(sought, "key").where(
         F.col("size").between(F.col("other_size") - edits, F.col("other_size"))
         & ((F.col("size") < F.col("other_size")) | (F.col("hash") < F.col("other_hash")))
-        & (F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= edits * 2)
-    ).drop("key", "parity", "other_parity")
+        & (apart <= edits * 2 - (F.col("other_size") - F.col("size")))
+    ).select(*LINE, "other_hash", "other_size")
     pairs = materialize(found.distinct(), "line-pairs")
     ends = F.explode(F.array(F.struct("hash", "size"), F.struct(F.col("other_hash").alias("hash"),
                                                                  F.col("other_size").alias("size"))))
@@ -166,14 +180,11 @@ def _near_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, removed): per document that has any, the numbers from 0 of its repeated lines, sorted."""
     lines = _lines(docs)
-    parity = F.lit(0)
-    for bit, letter in enumerate(PARITY_LETTERS):
-        odd = (F.col("size") - F.length(F.replace("line", F.lit(letter), F.lit("")))).bitwiseAND(F.lit(1))
-        parity = parity + F.shiftleft(odd, bit)
+    counts = {f"letters_{n}": _letter_counts(letters) for n, letters in enumerate(COUNTED_LETTERS)}
     # Equal lines have equal keys.
-    distinct = materialize(_with_keys(lines).select("place", *LINE, parity.alias("parity"), "own", "sought").groupBy(*LINE).agg(
+    distinct = materialize(_with_keys(lines).select("place", *LINE, *(c.alias(name) for name, c in counts.items()), "own", "sought").groupBy(*LINE).agg(
         F.min("place").alias("first"), F.count(F.lit(1)).alias("times"),
-        *(F.first(c).alias(c) for c in ("parity", "own", "sought"))), "lines")
+        *(F.first(c).alias(c) for c in (*counts, "own", "sought"))), "lines")
     near = _near_lines(lines, distinct).withColumn("near", F.lit(True))
     marked = (distinct.select(*LINE, "first", "times").join(near, LINE, "left")
               .where((F.col("times") > 1) | F.col("near")).drop("times"))

@@ -113,13 +113,28 @@ def near_pairs(nodes: DataFrame, max_bits: int) -> DataFrame:
     return found.select(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")).distinct()
 
 
+def fewer_links(links: DataFrame) -> DataFrame:
+    """Links that connect the same nodes as ``links`` (src, dst), but few within groups where nearly all are linked.
+
+    Each node keeps a link to its smallest neighbour, and these neighbours are
+    linked where nodes of theirs are.
+    """
+    both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    lowest = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("low"))
+    lowest = materialize(lowest, "lowest-neighbours")
+    between = links.join(lowest, "src").select("dst", F.col("low").alias("src_low")).join(
+        lowest.withColumnRenamed("src", "dst"), "dst").select(F.col("src_low").alias("src"), F.col("low").alias("dst"))
+    kept = lowest.select("src", F.col("low").alias("dst")).unionByName(between).where("src != dst")
+    return kept.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row; component_id is the smallest doc_id reachable."""
     prints = materialize(fingerprints(docs, words), "fingerprints")
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     links = materialize(near_pairs(nodes.select("fingerprint"), max_bits), "fingerprint-links")
     linked = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    labels = connected_components(linked, links).select(F.col("node").alias("fingerprint"), "comp")
+    labels = connected_components(linked, fewer_links(links)).select(F.col("node").alias("fingerprint"), "comp")
     classes = nodes.join(labels, "fingerprint", "left").withColumn("comp", F.coalesce("comp", "fingerprint"))
     firsts = classes.groupBy("comp").agg(F.min("first_id").alias("component_id"))
     found = classes.join(firsts, "comp").select("fingerprint", "component_id")
@@ -129,9 +144,12 @@ def near_duplicates(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
 def keep_first_of_each(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
     """``docs`` with one row of each near-duplicate component: that of the smallest doc_id, null ids last.
 
-    ``docs`` must be a stored table, since its rows are told apart by their place in it.
+    ``docs`` must be read from files without further steps: rows are told apart by their file and place in it, which
+    stay the same however Spark splits the files.
     """
-    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    place = docs.metadataColumn("_metadata")
+    rows = docs.select(F.struct("*").alias("doc"), F.struct(
+        F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("number")).alias("row"))
     key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
     found = near_duplicates(rows.select(key.alias("doc_id"), "doc.text"), words, max_bits)
     first = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id.row")
