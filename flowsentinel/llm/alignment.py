@@ -36,8 +36,9 @@ from flowsentinel.llm.library_tokens import byte_characters
 from flowsentinel.llm.text_chunks import text_slices
 from flowsentinel.session import materialize
 
-# Chunks a worker remembers before it starts afresh, about 250 MB.
-REMEMBERED_CHUNKS = 600_000
+# Chunks a worker remembers before it starts afresh, about 150 MB, and bytes of text it handles at a time.
+REMEMBERED_CHUNKS = 300_000
+SLICE_BYTES = 2 << 20
 # Characters of new chunks that the tokenizers get in one call.
 CALL_CHARS = 1 << 18
 # A table of linked ids of up to this many rows (16 bytes each) is sent to every task; a longer one is joined.
@@ -185,7 +186,7 @@ def aligned_documents(docs: DataFrame, a_json: str, b_model: bytes) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(a_json, packed_model)
         for batch in batches:
-            for row, texts in text_slices(batch.column("text")):
+            for row, texts in text_slices(batch.column("text"), SLICE_BYTES):
                 columns = zip(*_aligned_texts(aligner, texts.to_pylist()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, len(texts)), *map(pa.array, columns, types)], names=names)
