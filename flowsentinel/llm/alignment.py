@@ -36,8 +36,8 @@ from flowsentinel.llm.library_tokens import byte_characters
 from flowsentinel.llm.text_chunks import text_slices
 from flowsentinel.session import materialize
 
-# Chunks a worker remembers before it starts afresh, about 150 MB, and bytes of text it handles at a time.
-REMEMBERED_CHUNKS = 300_000
+# New chunks after which a worker forgets those it has not met since as many before, and bytes of text it handles at a time.
+REMEMBERED_CHUNKS = 200_000
 SLICE_BYTES = 2 << 20
 # Characters of new chunks that the tokenizers get in one call.
 CALL_CHARS = 1 << 18
@@ -103,6 +103,7 @@ class ChunkAligner:
         self.b_bytes = [bytes([int(m[1], 16)]) if (m := _BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode()
                         for p in map(self.b.id_to_piece, range(self.b.vocab_size()))]
         self.known: dict[str, Aligned | None] = {}
+        self.earlier: dict[str, Aligned | None] = {}
 
     def _a_tokens(self, text: str) -> tuple[list[int], np.ndarray]:
         """Ids and byte spans, which the library counts in characters."""
@@ -137,7 +138,8 @@ class ChunkAligner:
     def __call__(self, chunks: list[str]) -> list[Aligned | None]:
         """The tokens of distinct ``chunks``."""
         if len(self.known) > REMEMBERED_CHUNKS:
-            self.known = {}
+            self.known, self.earlier = {}, self.known
+        self.known.update((c, self.earlier[c]) for c in chunks if c in self.earlier and c not in self.known)
         fresh, size = [], 0
         for chunk in [*(c for c in chunks if c not in self.known), None]:
             if fresh and (chunk is None or size > CALL_CHARS):
