@@ -8,12 +8,11 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsentinel.functions.addresses import IPV4_PATTERN, ipv4_number, ipv4_text
 from flowsentinel.session import materialize
 
 HEAVY_PERCENT = 1
 PREFIX_BITS = (32, 24, 16, 8)
-_BYTE = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_PATTERN = rf"^{_BYTE}\.{_BYTE}\.{_BYTE}\.{_BYTE}\z"
 
 # The 95 % point of the largest excess of a series without a shift (Kolmogorov's distribution).
 SHIFT_SCORE = 1.36
@@ -26,11 +25,9 @@ def heavy_address_prefixes(flows: DataFrame, percent: int = HEAVY_PERCENT) -> Da
     Flows are counted per address once.  Each level then leaves out the addresses
     of heavy prefixes found before; there are at most 100 / ``percent`` of these.
     """
-    parts = F.split("src_ip", r"\.")
-    number = sum(parts[i].cast("bigint") * (1 << (24 - 8 * i)) for i in range(4))
     counts = materialize(
         flows.where(F.col("src_ip").rlike(IPV4_PATTERN)).groupBy("src_ip").agg(F.count(F.lit(1)).alias("flows"))
-        .select(number.alias("address"), "flows"), "address-flows")
+        .select(ipv4_number(F.col("src_ip")).alias("address"), "flows"), "address-flows")
     total = counts.agg(F.coalesce(F.sum("flows"), F.lit(0))).first()[0]
 
     def block(bits: int):
@@ -45,10 +42,9 @@ def heavy_address_prefixes(flows: DataFrame, percent: int = HEAVY_PERCENT) -> Da
             rest = rest.where(~block(bits).isin([row.low for row in found]))
     found = F.broadcast(flows.sparkSession.createDataFrame(heavy, "bits int, low bigint, own_flows bigint"))
     levels = F.array(*[F.struct(F.lit(bits).alias("bits"), block(bits).alias("low")) for bits in PREFIX_BITS])
-    text = F.concat_ws(".", *[(F.shiftright("low", s) % 256).cast("string") for s in (24, 16, 8, 0)])
     return counts.select("flows", F.inline(levels)).join(found, ["bits", "low"]).groupBy("bits", "low", "own_flows").agg(
         F.sum("flows").alias("flows")).select(
-        F.concat(text, F.lit("/"), F.col("bits").cast("string")).alias("prefix"), "own_flows", "flows",
+        F.concat(ipv4_text(F.col("low")), F.lit("/"), F.col("bits").cast("string")).alias("prefix"), "own_flows", "flows",
         (F.col("own_flows") / F.lit(total)).alias("share"))
 
 

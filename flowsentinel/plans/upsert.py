@@ -9,8 +9,7 @@ name, the rows of its newest landing alone.
 A landing no newer than the one already archived changes nothing, which makes
 replays idempotent.  Landings are recorded after their rows are written: rows
 of an update that was cut off have no record and are never seen.  Rows of
-replaced landings stay on disk; to be rid of them, write what ``read_archive``
-returns to a new place.
+replaced landings stay on disk; ``copy_archive`` makes an archive without them.
 """
 
 from __future__ import annotations
@@ -73,3 +72,17 @@ def read_archive(spark: SparkSession, archive_path: str, before: datetime | None
     rows = spark.read.schema(ROW_SCHEMA).parquet(f"{archive_path}/flows")
     return rows.join(_current_landings(spark, archive_path, before), ["file_id", "update_id"]).select(
         "file_name", "file_id", "landed_at", *FLOW_COLUMNS)
+
+
+def copy_archive(spark: SparkSession, archive_path: str, new_path: str) -> DataFrame:
+    """Write the archive without the rows of replaced landings to ``new_path``; return it read back.
+
+    The copy takes further landings as the original does.  ``new_path`` must not
+    exist yet, and the original stays as it is: remove it once its readers have
+    moved.  No update may run meanwhile.
+    """
+    current = materialize(_current_landings(spark, archive_path), "current-landings")
+    rows = spark.read.schema(ROW_SCHEMA).parquet(f"{archive_path}/flows")
+    rows.join(current, ["file_id", "update_id"], "left_semi").select(*ROW_SCHEMA.fieldNames()).write.parquet(f"{new_path}/flows")
+    current.select("file_name", "landed_at", "file_id", "update_id").write.parquet(f"{new_path}/landings")
+    return read_archive(spark, new_path)

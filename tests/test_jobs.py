@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from flowsentinel.operators.enrich import enrich_flows, parse_timestamp
 from flowsentinel.operators.landing import check_headers
 from flowsentinel.plans import jobs
-from flowsentinel.plans.upsert import apply_landings, read_archive
+from flowsentinel.plans.upsert import apply_landings, copy_archive, read_archive
 from flowsentinel.schema import FLOW_COLUMNS, FLOW_SCHEMA
-from flowsentinel.sources.csv_files import read_flow_csv
+from flowsentinel.sources.csv_files import read_flow_csv, scan_flow_files
 from flowsentinel.sources.sinks import write_flow_csv
 from flowsentinel.sources.tables import load_flow_files, load_flow_lines, load_flow_log
 
@@ -117,6 +117,35 @@ def test_archive_drops_rows_replaced_by_a_header_only_landing(spark, tmp_path):
     assert before <= set(pathlib.Path(path).rglob("flows/*.parquet"))  # nothing is rewritten
 
 
+def test_archive_copy_leaves_replaced_rows_behind(spark, sf_small, tmp_path):
+    files, lines = load_flow_files(spark, sf_small), load_flow_lines(spark, sf_small)
+    # A made-up re-delivery of every file, 30 days later.
+    again = files.withColumn("file_id", F.col("file_id") + 10**6).withColumn("landed_at", F.expr("landed_at + INTERVAL 30 DAYS"))
+    again_lines = lines.withColumn("file_id", F.col("file_id") + 10**6)
+    path, copy = str(tmp_path / "archive"), str(tmp_path / "copy")
+    apply_landings(spark, path, files, lines)
+    want = _bag(apply_landings(spark, path, again, again_lines).collect())
+    assert _bag(copy_archive(spark, path, copy).collect()) == want
+    assert spark.read.parquet(f"{copy}/flows").count() == sum(want.values()) < spark.read.parquet(f"{path}/flows").count()
+    assert _bag(apply_landings(spark, copy, files, lines).collect()) == want
+
+
+def test_line_one_is_the_header_even_if_blank(spark, tmp_path):
+    # Made-up files: a blank first line, a blank second line, one line alone, nothing at all, and one in several splits.
+    line = "2026-02-02 13:00:00,10.0.0.1,10.0.0.2,1,{},TCP,3,4,5,6,ACK,normal\n"
+    texts = {"a": "\n" + line.format(1) + line.format(2), "b": "header\n\n" + line.format(3), "c": line.format(4), "d": "",
+             "e": "\r\n" + line.format(5), "f": "header\n" + "".join(line.format(n) for n in range(100, 400))}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_text(text, newline="")
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (split, "5000"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            assert sorted(r.dst_port for r in scan_flow_files(spark, str(tmp_path)).collect()) == [1, 2, 3, 5, *range(100, 400)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
 def test_export_from_a_folder_of_csv_files(spark, tmp_path):
     # Made-up files for the test: one host probes 60 ports; a stray quote and a carriage return in one line.
     header = ",".join(FLOW_COLUMNS)
