@@ -130,7 +130,7 @@ def _small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
-def _near_pairs(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+def _near_pairs(distinct: DataFrame) -> DataFrame:
     """(hash, size, other_hash, other_size) of distinct lines that are near each other, the shorter one first."""
     long = distinct.where(F.col("size") >= MIN_FUZZY_CHARS)
     counts = [f"letters_{n}" for n in range(len(COUNTED_LETTERS))]
@@ -147,7 +147,7 @@ def _near_pairs(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     ends = F.explode(F.array(F.struct("hash", "size"), F.struct(F.col("other_hash").alias("hash"),
                                                                  F.col("other_size").alias("size"))))
     wanted = materialize(pairs.select(ends.alias("end")).select("end.*").distinct(), "line-ids")
-    texts = materialize(lines.select(*LINE, "line").join(_small(wanted), LINE).dropDuplicates(LINE), "line-texts")
+    texts = materialize(distinct.select(*LINE, "line").join(_small(wanted), LINE), "line-texts")
     other = texts.select(F.col("hash").alias("other_hash"), F.col("size").alias("other_size"), F.col("line").alias("other"))
     return (pairs.join(texts, LINE).join(other, ["other_hash", "other_size"])
             .where(F.when(may_be_within(F.col("line"), F.col("other"), edits),
@@ -155,10 +155,10 @@ def _near_pairs(lines: DataFrame, distinct: DataFrame) -> DataFrame:
             .select(*LINE, "other_hash", "other_size"))
 
 
-def _near_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+def _near_lines(distinct: DataFrame) -> DataFrame:
     """(hash, size) of lines that are near an earlier line that stays."""
     first = distinct.select(F.struct(*LINE).alias("id"), "first")
-    pairs = _near_pairs(lines, distinct).select(
+    pairs = _near_pairs(distinct).select(
         F.struct(*LINE).alias("a"), F.struct(F.col("other_hash").alias("hash"), F.col("other_size").alias("size")).alias("b"))
     placed = (pairs.join(first.select(F.col("id").alias("a"), F.col("first").alias("a_first")), "a")
               .join(first.select(F.col("id").alias("b"), F.col("first").alias("b_first")), "b"))
@@ -181,11 +181,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, removed): per document that has any, the numbers from 0 of its repeated lines, sorted."""
     lines = _lines(docs)
     counts = {f"letters_{n}": _letter_counts(letters) for n, letters in enumerate(COUNTED_LETTERS)}
-    # Equal lines have equal keys.
-    distinct = materialize(_with_keys(lines).select("place", *LINE, *(c.alias(name) for name, c in counts.items()), "own", "sought").groupBy(*LINE).agg(
-        F.min("place").alias("first"), F.count(F.lit(1)).alias("times"),
-        *(F.first(c).alias(c) for c in (*counts, "own", "sought"))), "lines")
-    near = _near_lines(lines, distinct).withColumn("near", F.lit(True))
+    # Equal lines are merged first, so that keys and counts are made once for each.
+    merged = lines.groupBy(*LINE).agg(
+        F.min("place").alias("first"), F.count(F.lit(1)).alias("times"), F.first("line").alias("line"))
+    distinct = materialize(_with_keys(merged).withColumns(counts), "lines")
+    near = _near_lines(distinct).withColumn("near", F.lit(True))
     marked = (distinct.select(*LINE, "first", "times").join(near, LINE, "left")
               .where((F.col("times") > 1) | F.col("near")).drop("times"))
     gone = lines.select("place", *LINE).join(marked, LINE).where(
