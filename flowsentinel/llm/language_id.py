@@ -144,7 +144,8 @@ def learn_samples(docs: DataFrame, labelled: Column) -> tuple[tuple[str, bytes],
 
     Takes the ``SAMPLE_DOCUMENTS`` rows of each language whose ids hash
     lowest and that have text, one per id, and ``SAMPLE_BYTES`` of their text
-    in all: equal shares, from places spread over each whole text.
+    in all: equal shares, from places spread over each whole text.  Only the
+    chosen ids, at most ``SAMPLE_DOCUMENTS`` a language, go to the texts.
     """
     lowest = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (docs.where(labelled & F.col("lang").isNotNull() & (F.length("text") > 0))
@@ -154,7 +155,7 @@ def learn_samples(docs: DataFrame, labelled: Column) -> tuple[tuple[str, bytes],
     width = F.least(F.ceil(part), F.lit(most)).cast("int")
     pieces = F.array(*[F.substring("text", F.greatest(F.floor(part * i + (part - width) / 2), F.lit(0)).cast("int") + 1, width)
                        for i in range(PLACES)])
-    rows = (docs.where(F.length("text") > 0).join(chosen, ["doc_id", "lang"], "left_semi")
+    rows = (docs.where(F.length("text") > 0).join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
             .groupBy("doc_id", "lang").agg(F.min(pieces).alias("pieces")).collect())
     found: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["doc_id"])):
