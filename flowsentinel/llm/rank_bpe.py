@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from flowsentinel.llm.library_tokens import BYTE_LEVEL_PATTERN, byte_characters
 from flowsentinel.llm.text_chunks import ChunkEncoder, text_slices
@@ -35,6 +36,8 @@ from flowsentinel.llm.text_chunks import ChunkEncoder, text_slices
 LONG_WORD = 200
 REMEMBERED_WORDS = 200_000
 NO_RANK = 1 << 60
+# Every version of Unicode agrees on the characters before this one, the Latin letters.
+FIRST_UNSURE = "\u0250"
 
 
 class RankTokenizer:
@@ -58,6 +61,8 @@ class RankTokenizer:
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._read_text_rules(settings)
+        self.library = Tokenizer.from_str(json_text)
+        self.to_byte = byte_characters()
         names = dict.fromkeys(range(self.size), "")
         names |= {i: t for t, i in vocab.items()} | {i: t for t, i in self.special.items()}
         self.names = pa.array([names[i] for i in range(self.size)], pa.string())
@@ -88,6 +93,21 @@ class RankTokenizer:
         if self.byte_level_output and settings["decoder"]["type"] != "ByteLevel":
             raise ValueError(f"unsupported decoder {settings['decoder']['type']}")
 
+    def _words(self, text: str) -> list[str]:
+        """The words of a text under the file's rules.
+
+        What counts as a letter depends on the version of Unicode, so beyond Latin
+        letters the library itself applies the rules.
+        """
+        if text.isascii() or max(text) < FIRST_UNSURE:
+            for step in self.normal:
+                text = step(text)
+            return self.split(text)
+        if self.library.normalizer:
+            text = self.library.normalizer.normalize_str(text)
+        return [bytes(map(self.to_byte.__getitem__, shown)).decode()
+                for shown, _ in self.library.pre_tokenizer.pre_tokenize_str(text) if shown]
+
     def _parts(self, word: str) -> list[int]:
         data = word.encode()
         parts = [self.inner[b] for b in data[:-1]] + [self.final[data[-1]]]
@@ -138,9 +158,7 @@ class RankTokenizer:
             if piece in self.special:
                 out.append(self.special[piece].to_bytes(4, "little"))
                 continue
-            for step in self.normal:
-                piece = step(piece)
-            for word in self.split(piece):
+            for word in self._words(piece):
                 ids = self.words.get(word)
                 if ids is None:
                     ids = np.array(self.merge_word(word), dtype="<u4").tobytes()

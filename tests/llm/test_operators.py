@@ -60,6 +60,15 @@ def test_bpe_equals_the_library(docs, none, name):
     assert rank_bpe.tokenize(none, tokenizer_json(name)).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_bpe_splits_words_as_the_library_at_every_character(name):
+    library, ours = Tokenizer.from_str(tokenizer_json(name)), rank_bpe.RankTokenizer(tokenizer_json(name))
+    characters = [chr(n) for n in range(0x110000) if not 0xD800 <= n < 0xE000]
+    texts = ["".join(f"a{c}1{c} {c}" for c in characters[at:at + 40]) for at in range(0, len(characters), 40)]
+    for text, want in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(ours.encode_chunk(text), "<u4").tolist() == want.ids
+
+
 def test_token_files_round_trip_and_random_access(spark, docs):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     path, start, want = scratch_path(spark, "test-ids"), 0, []
