@@ -28,8 +28,8 @@ from flowsentinel.session import materialize
 CLASSES = [(24, 1, 8), (64, 2, 16), (128, 3, 16), (256, 4, 32), (512, 6, 32), (1024, 8, 64)]
 MIN_FUZZY_CHARS = CLASSES[0][0]
 # Letters that are counted to compare lines before any text is: a replaced letter changes two counts by one, one that
-# is put in or left out changes one count. Each half fits in a 64-bit number.
-COUNTED_LETTERS = ["etaoinsrhldcumfp", "gwybvkzj"]
+# is put in or left out changes one count.
+COUNTED_LETTERS = "etaoinsrhldcumfpgwybvkzj"
 # A stored id list of up to this many rows (some 30 MB) is broadcast; a longer one is joined by shuffling.
 BROADCAST_ROWS = 1_000_000
 
@@ -72,13 +72,12 @@ def _slots(edits: int, sought: bool) -> Column:
     return F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(("number", "end", "count", "shift"), s)]) for s in slots])
 
 
-def _letter_counts(letters: str) -> Column:
-    """Counts of ``letters`` in a line modulo 8, four bits each, that differ in as many bits as the counts do around the circle."""
+def _letter_counts() -> Column:
+    """Letter counts of a line modulo 4, two bits each, that differ in as many bits as the counts do around the circle."""
     out = F.lit(0).cast("bigint")
-    for place, letter in enumerate(letters):
-        count = F.col("size") - F.length(F.replace("line", F.lit(letter), F.lit("")))
-        code = F.shiftright(F.call_function("shiftleft", F.lit(15), count % 8), 4).bitwiseAND(F.lit(15))
-        out = out.bitwiseOR(F.shiftleft(code.cast("bigint"), 4 * place))
+    for place, letter in enumerate(COUNTED_LETTERS):
+        count = (F.col("size") - F.length(F.replace("line", F.lit(letter), F.lit("")))) % 4
+        out = out.bitwiseOR(F.shiftleft(count.bitwiseXOR(F.shiftright(count, 1)).cast("bigint"), 2 * place))
     return out
 
 
@@ -132,11 +131,10 @@ def _small(ids: DataFrame) -> DataFrame:
 
 def _near_pairs(distinct: DataFrame) -> DataFrame:
     """(hash, size, other_hash, other_size) of distinct lines that are near each other, the shorter one first."""
-    long = distinct.where(F.col("size") >= MIN_FUZZY_CHARS)
-    counts = [f"letters_{n}" for n in range(len(COUNTED_LETTERS))]
-    offered = long.select(*LINE, *counts, F.explode("own").alias("key"))
-    sought = long.select(*(F.col(c).alias(f"other_{c}") for c in (*LINE, *counts)), F.explode("sought").alias("key"))
-    apart = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in counts)
+    long = _with_keys(distinct.where(F.col("size") >= MIN_FUZZY_CHARS).select(*LINE, "letters", "line"))
+    offered = long.select(*LINE, "letters", F.explode("own").alias("key"))
+    sought = long.select(*(F.col(c).alias(f"other_{c}") for c in (*LINE, "letters")), F.explode("sought").alias("key"))
+    apart = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters")))
     edits = allowed_edits(F.col("size"))
     found = offered.join(sought, "key").where(
         F.col("size").between(F.col("other_size") - edits, F.col("other_size"))
@@ -180,11 +178,10 @@ def _near_lines(distinct: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, removed): per document that has any, the numbers from 0 of its repeated lines, sorted."""
     lines = _lines(docs)
-    counts = {f"letters_{n}": _letter_counts(letters) for n, letters in enumerate(COUNTED_LETTERS)}
     # Equal lines are merged first, so that keys and counts are made once for each.
     merged = lines.groupBy(*LINE).agg(
         F.min("place").alias("first"), F.count(F.lit(1)).alias("times"), F.first("line").alias("line"))
-    distinct = materialize(_with_keys(merged).withColumns(counts), "lines")
+    distinct = materialize(merged.withColumn("letters", F.when(F.col("size") >= MIN_FUZZY_CHARS, _letter_counts())), "lines")
     near = _near_lines(distinct).withColumn("near", F.lit(True))
     marked = (distinct.select(*LINE, "first", "times").join(near, LINE, "left")
               .where((F.col("times") > 1) | F.col("near")).drop("times"))
