@@ -58,6 +58,13 @@ def test_query_equals_the_plain_version(spark):
     assert sorted(map(tuple, queries.aligned_tokens(spark, folder).collect()), key=key) == plain_alignment(rows)
 
 
+def test_white_space_at_the_end_of_a_text_stays_apart_from_the_next_text(spark):
+    ends = ["\n", " ", "\t ", "\u2028"]
+    rows = [(n, f"word{n}{ends[n // 2 % 4]}" if n % 2 == 0 else f"  next{n}") for n in range(64)]
+    folder = save_tables(spark, documents=(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, queries.aligned_tokens(spark, folder).collect()), key=key) == plain_alignment(rows)
+
+
 def test_join_and_broadcast_agree(spark):
     docs = spark.createDataFrame([(*row, "kept out") for row in mixed_documents(60)], "doc_id long, text string, pairs string")
     files = tokenizer_json("byte_bpe_50k.json"), tokenizer_model("piece_bpe_32k.model")
