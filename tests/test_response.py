@@ -5,6 +5,8 @@ import os
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +30,28 @@ def test_matches_reference_sql(spark, folder, query, sql):
     assert_same_rows(query(spark, folder), sql, folder)
 
 
+@pytest.mark.parametrize("at_once", [512, 1])
+def test_many_alerts_that_share_their_hosts(spark, tmp_path, monkeypatch, at_once):
+    """80 scans of the same hosts in one hour, beside traffic among these hosts and from one without an address."""
+    monkeypatch.setattr(triage, "ALERTS_AT_ONCE", at_once)
+    hosts = [f"172.16.0.{n}" for n in range(20)]
+    flows = [(f"2026-02-0{1 + s % 3} 03:{port:02}:00", f"10.9.0.{s}", hosts[(s * port) % 20], port) for s in range(80) for port in range(55)]
+    flows += [(f"2026-02-0{1 + n % 4} 03:30:00", source, hosts[n % 20], 9000 + n % 7 if n % 5 else None)
+              for n in range(200) for source in (hosts[n % 13], None)]
+    table = pa.Table.from_pylist([
+        dict.fromkeys(FLOW_COLUMNS) | {"timestamp": t, "src_ip": src, "dst_ip": dst, "dst_port": port, "bytes_sent": n, "bytes_received": 1}
+        for n, (t, src, dst, port) in enumerate(flows)], pa.schema(
+            [(f.name, pa.string() if f.dataType.typeName() == "string" else pa.int64() if f.dataType.typeName() == "long" else pa.int32())
+             for f in FLOW_SCHEMA]))
+    for name in ("flow_log", "flow_files", "flow_csv_lines"):
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    found = q.other_traffic_of_alert_hosts(spark, str(tmp_path))
+    assert found.count() == 160
+    assert_same_rows(found, q.OTHER_TRAFFIC_OF_ALERT_HOSTS_SQL, str(tmp_path))
+    # A join would write a row for every alert and flow that share a host.
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _plain_incidents(enriched):
     """(detector, src, dst, start) -> (first, last, members, hosts) by comparing every pair of alerts."""
     groups = defaultdict(list)
