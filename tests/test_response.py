@@ -163,6 +163,20 @@ def test_pseudonyms_keep_shared_bits(spark):
     assert other.count() == 0
 
 
+def test_pseudonyms_stay_the_same_under_a_key(spark):
+    """Data published before must go on matching; addresses and key are made up."""
+    texts = ["10.0.0.1", "192.168.1.10", "255.255.255.255", "::1", "", "é", None]
+    flows = spark.createDataFrame([(t,) for t in texts], "src_ip string")
+    got = pseudonyms.pseudonymize(flows.coalesce(1), "made up", ("src_ip",))
+    assert [r.src_ip for r in got.collect()] == [
+        "66.44.107.117", "179.152.241.151", "156.145.219.3",
+        "host-22603bd306a76f902eff0947c83e07fe67529235bdc654e78a549c650acee8fe",
+        "host-4887908e9ab94f019bcf272ef728c1fec5b969017a3f4ec78ca4db3d64a9737e",
+        "host-083317b1a7c195ea88e01def4f69389881b62e424728710f0cc0b592196f3462", None]
+    # One step per bit would make an expression that Spark can't compile and evaluates a thousand times slower.
+    assert len(got._jdf.queryExecution().optimizedPlan().toString()) < 2_000
+
+
 def test_detectors_find_the_same_alerts_on_shared_flows(spark, sf_mid):
     key = "a key made up for the test"
     shared = q.shareable_flows(spark, sf_mid, key)
