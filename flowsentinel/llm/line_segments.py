@@ -1,0 +1,222 @@
+"""Keys by which lines that are a few edits apart find each other.
+
+A line is divided into one more segment than edits are allowed, so every line
+that near holds at least one of them unchanged, close to its place from the
+start or from the end.  How long segments are depends on a bucket of lengths;
+a line also looks for those of slightly shorter lines in the bucket below.
+
+Where a segment may stand at several places, its key is the smallest hash of
+the runs of characters in it.  Overlapping places mostly share that run, so a
+line needs few keys to look at all of them.
+
+Lines that share a key are compared in blocks: a row holds two blocks, and only
+pairs of lines that are near by their hashes come out.
+"""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from flowsentinel.llm.substring_dedup import powers
+from flowsentinel.llm.text_chunks import text_slices
+
+# From which length on how many edits are allowed, and the width of a bucket of lengths there, which is no
+# smaller than the edits and divides both ends of the class. Shorter lines are only compared for equality.
+CLASSES = [(24, 1, 8), (64, 2, 16), (128, 3, 32), (256, 4, 64), (512, 6, 128), (1024, 8, 256)]
+_LEAST, _EDITS, _WIDTHS = np.array(CLASSES).T
+_BASE = 0x9E3779B97F4A7C15  # odd, so that its powers have inverses among 64-bit numbers
+_MIX = np.uint64(0xD6E8FEB86659FD93)
+_HALF = np.uint64(32)
+# Lines in a block, and characters of text and pairs of lines that a task handles at a time.
+BLOCK_LINES = 128
+HANDLED_CHARS = 1 << 20
+COMPARED_PAIRS = 1 << 16
+
+
+def _buckets(sizes: np.ndarray) -> np.ndarray:
+    """Least length in the bucket of each length."""
+    return sizes - sizes % _WIDTHS[np.searchsorted(_LEAST, sizes, side="right") - 1]
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> _HALF)) * _MIX
+    return hashes ^ (hashes >> _HALF)
+
+
+def _edits(sizes: np.ndarray) -> np.ndarray:
+    """How many edits each length allows."""
+    return _EDITS[np.searchsorted(_LEAST, sizes, side="right") - 1]
+
+
+def _characters(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(codes, starts, sizes): a number for each character of all lines, and each line's first character and length."""
+    lines = lines.cast(pa.large_string())
+    ends = np.frombuffer(lines.buffers()[1], np.int64)[lines.offset:][:len(lines) + 1]
+    data = np.frombuffer(lines.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
+    ends = ends - ends[0]
+    later = (data & 0xC0) == 0x80  # bytes of UTF-8 that continue a character
+    if later.any():
+        places = np.flatnonzero(~later)
+        codes, ends = data[places].astype(np.uint64), np.searchsorted(places, ends)
+        for n, least in enumerate((0xC0, 0xE0, 0xF0), 1):  # first bytes of characters of more than n bytes
+            more = np.flatnonzero(data[places] >= least)
+            more = more[places[more] + n < len(data)]
+            codes[more] |= data[places[more] + n].astype(np.uint64) << np.uint64(8 * n)
+        data = codes
+    return data, ends[:-1], np.diff(ends)
+
+
+@functools.lru_cache(maxsize=2)
+def _steps(base: int, bits: int) -> np.ndarray:
+    return powers(base, 1 << bits)
+
+
+def _running_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(sums, power, inverse): a run's hash is the difference of two sums, times the inverse at its start."""
+    power, inverse = (_steps(base, max(20, len(codes).bit_length())) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * power[:len(codes)], dtype=np.uint64))), power, inverse
+
+
+def segment_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(line, key, own) for ``lines`` of at least the smallest class: keys, and whether they are of a segment in its place.
+
+    Of two lines that are near each other, the longer one has a key that the shorter one has as its own.
+    """
+    codes, starts, sizes = _characters(lines)
+    sums, _, inverse = _running_hashes(codes)
+    line = np.flatnonzero(sizes >= _LEAST[0])
+    bucket = _buckets(sizes[line])
+    # The longest line of the bucket below may be near enough, too.
+    below = bucket - 1
+    near = (below >= _LEAST[0]) & (sizes[line] - below <= _edits(below))
+    own = np.repeat([True, False], [len(line), near.sum()])
+    line, bucket = np.append(line, line[near]), np.append(bucket, _buckets(below[near]))
+    order = np.argsort(bucket, kind="stable")
+    found = [(line[:0], sums[:0], own[:0])]
+    for rows in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
+        least, here = int(bucket[rows[0]]), line[rows]
+        edits = int(_edits(least))
+        width = least // (edits + 1)
+        for number in range(edits + 1):
+            # So many edits can lie before the segment, and so many behind it; the nearer end moves it less.
+            before, behind = number, edits - number
+            most = min(before, behind)
+            start = starts[here] + (number * width if before <= behind else sizes[here] - (behind + 1) * width) - most
+            run = width * 2 // 3 if most else width
+            at = start[:, None] + np.arange(width - run + 1 + 2 * most)
+            runs = _mixed((sums[at + run] - sums[at]) * inverse[at])
+            keys = np.lib.stride_tricks.sliding_window_view(runs, width - run + 1, axis=1).min(axis=2)
+            fresh = keys != keys[:, most:most + 1]
+            fresh[:, 1:] &= keys[:, 1:] != keys[:, :-1]
+            fresh[:, most] = True
+            row, shift = np.nonzero(fresh)
+            salt = np.uint64((least << 4 | number) * _BASE % (1 << 64))
+            found.append((here[row], keys[row, shift] ^ salt, own[rows][row] & (shift == most)))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def with_keys(lines: DataFrame) -> DataFrame:
+    """(hash, size, key, own) of ``lines`` (hash, size, line); lines without a class have none."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Equal lines have equal keys.
+            batch = batch.take(np.unique(batch.column("hash").to_numpy(), return_index=True)[1])
+            for row, lines in text_slices(batch.column("line"), HANDLED_CHARS):
+                line, key, own = segment_keys(lines)
+                ids = [batch.column(name).take(pa.array(line + row)) for name in ("hash", "size")]
+                yield pa.RecordBatch.from_arrays([*ids, pa.array(key.view(np.int64)), pa.array(own)], names=["hash", "size", "key", "own"])
+
+    return lines.select("hash", "size", "line").mapInArrow(run, "hash long, size int, key long, own boolean")
+
+
+def _within(hashes: tuple, a: np.ndarray, a_size: np.ndarray, b: np.ndarray, b_size: np.ndarray, edits: int) -> np.ndarray:
+    """Whether lines from character ``a`` and, no shorter, from ``b`` on are at most ``edits`` apart, by their running hashes.
+
+    ``reach`` is how far the first line is matched after so many edits, for each shift between the places in both;
+    equal characters that follow cost nothing, and halving steps find their end.
+    """
+    sums, power, inverse = hashes
+    shifts = np.arange(-edits, edits + 1)
+    factor = (power[b] * inverse[a])[:, None] * np.array([pow(_BASE, int(s), 1 << 64) for s in shifts], np.uint64)
+    least, most = np.maximum(-shifts, 0), np.minimum(a_size[:, None], b_size[:, None] - shifts)
+    first, second = a[:, None], b[:, None] + shifts
+    reach = np.full((len(a), 2 * edits + 3), -1 - 2 * edits)
+    reach[:, edits + 1] = -1
+    for _ in range(edits + 1):
+        now = np.minimum(np.maximum(np.maximum(reach[:, 1:-1], reach[:, 2:]) + 1, reach[:, :-2]), most)
+        at = np.maximum(now, least)
+        same, step = sums[first + at] * factor - sums[second + at], 1 << int(a_size.max()).bit_length()
+        while step := step >> 1:
+            further = np.minimum(at + step, most)
+            at = np.where(sums[first + further] * factor - sums[second + further] == same, further, at)
+        reach[:, 1:-1] = np.where(now >= least, at, now)
+    return reach[np.arange(len(a)), 1 + edits + b_size - a_size] >= a_size
+
+
+def _near_in_blocks(a: pa.Array, b: pa.Array, same: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places, among the lines of all ``a`` and of all ``b``, of pairs that are near; ``same`` marks a block beside itself."""
+    a_lines, b_lines = a.flatten(), b.flatten()
+    codes, starts, sizes = _characters(pa.concat_arrays([a_lines.field("line"), b_lines.field("line")]))
+    hashes, own = _running_hashes(codes), a_lines.field("own").to_numpy(zero_copy_only=False)
+    plain = codes < 128
+    letters = np.bincount((np.repeat(np.arange(len(sizes)) * 32, sizes) + (codes & 31).astype(np.int64))[plain],
+                          minlength=32 * len(sizes)).reshape(-1, 32).astype(np.int32)
+    a_count, b_count = (side.value_lengths().to_numpy().astype(np.int64) for side in (a, b))
+    a_first, b_first, pairs = np.cumsum(a_count) - a_count, np.cumsum(b_count) - b_count, np.cumsum(a_count * b_count)
+    row = 0
+    while row < len(pairs):
+        stop = max(row + 1, int(np.searchsorted(pairs, (pairs[row - 1] if row else 0) + COMPARED_PAIRS, side="right")))
+        count = (a_count * b_count)[row:stop]
+        rows = np.repeat(np.arange(row, stop), count)
+        number = np.arange(len(rows)) - np.repeat(np.cumsum(count) - count, count)
+        i, j = number // b_count[rows], number % b_count[rows]
+        later = ~same[rows] | (i < j)
+        i, j = (i + a_first[rows])[later], (j + b_first[rows])[later]
+        k = j + len(a_lines)
+        edits = _edits(sizes[i])
+        # A replaced letter changes two counts by one, one that is put in or left out changes one count.
+        left = edits * 2 - (sizes[k] - sizes[i])
+        fits = np.flatnonzero(own[i] & (left >= edits))
+        fits = fits[np.abs(letters[i[fits]] - letters[k[fits]]).sum(axis=1) <= left[fits]]
+        for most in np.unique(edits[fits]):
+            for part in np.array_split(found := fits[edits[fits] == most], len(found) // 4096 + 1):
+                near = part[_within(hashes, starts[i[part]], sizes[i[part]], starts[k[part]], sizes[k[part]], int(most))]
+                yield i[near], j[near]
+        row = stop
+
+
+def _row_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` (lines, others, same, chars) in parts of few characters each."""
+    ends, row = np.cumsum(batch.column("chars").to_numpy()), 0
+    while row < len(ends):
+        stop = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + HANDLED_CHARS, side="right")))
+        yield batch.slice(row, stop - row)
+        row = stop
+
+
+def near_lines(keyed: DataFrame) -> DataFrame:
+    """(line, other) structs of lines of ``keyed`` (key, hash, size, own, line) that share a key and are near, the shorter first."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in _row_slices(batch)):
+            a, b = part.column("lines"), part.column("others")
+            for i, j in _near_in_blocks(a, b, part.column("same").to_numpy(zero_copy_only=False)):
+                yield pa.RecordBatch.from_arrays([a.flatten().take(pa.array(i)), b.flatten().take(pa.array(j))],
+                                                 names=["line", "other"])
+
+    place = F.row_number().over(Window.partitionBy("key").orderBy("size", "hash")) - 1
+    blocks = keyed.withColumn("block", F.floor(place / BLOCK_LINES)).groupBy("key", "block").agg(
+        F.array_sort(F.collect_list(F.struct("size", "hash", "own", "line"))).alias("lines"), F.sum("size").alias("chars"))
+    others = blocks.select("key", F.col("block").alias("other_block"), F.col("lines").alias("others"), F.col("chars").alias("other_chars"))
+    longest, shortest = F.element_at("lines", -1)["size"], F.element_at("others", 1)["size"]
+    line = "struct<size int, hash long, own boolean, line string>"
+    return blocks.join(others, "key").where(
+        (F.col("block") <= F.col("other_block")) & (shortest - longest <= int(_EDITS[-1]))
+    ).select("lines", "others", (F.col("block") == F.col("other_block")).alias("same"),
+             (F.col("chars") + F.col("other_chars")).alias("chars")).mapInArrow(
+        run, f"line {line}, other {line}")

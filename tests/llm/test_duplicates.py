@@ -2,9 +2,10 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from flowsentinel.llm import line_dedup, simhash
+from flowsentinel.llm import line_dedup, line_segments, simhash
 from flowsentinel.operators.graph import connected_components
 from flowsentinel.session import scratch_path
 from tests.llm.tables import prose
@@ -49,3 +50,15 @@ def test_blank_lines_stay_whatever_white_space_they_hold(spark):
     docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
     kept = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
     assert kept == {1: text, 2: "\r\n\r\n\t\n \r\n"}
+
+
+def test_near_lines_are_found_across_blocks_by_few_keys(spark, monkeypatch):
+    monkeypatch.setattr(line_segments, "BLOCK_LINES", 4)
+    rng, size = random.Random(5), 1100
+    base = "".join(rng.choice("abcdé fgh") for _ in range(size))
+    lines = [base, *(base[:at] + "x" + base[at + n % 2:] for n, at in enumerate(range(20, size, 60)))]
+    found = line_dedup.removed_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert sorted(r.doc_id for r in found.where("n_removed = 1").collect()) == list(range(1, len(lines)))
+    # Eight edits may move a segment to any of up to nine places, which mostly share a key.
+    _, _, own = line_segments.segment_keys(pa.array(lines))
+    assert own.sum() == 9 * len(lines) and len(own) < 20 * len(lines)
